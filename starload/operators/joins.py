@@ -1,0 +1,30 @@
+"""Join helpers: broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in bytes of Spark's own size estimate, that is broadcast.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of the optimized plan, or None when unknown."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(stats.sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast when its estimated size is under ``limit``.
+
+    Otherwise the DataFrame is returned as is and Spark plans a shuffle join;
+    adaptive execution may still broadcast it once its real size is known.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= limit:
+        return F.broadcast(df)
+    return df
