@@ -75,4 +75,4 @@ def missing_references(fact: DataFrame, keys: Sequence[str], dim: DataFrame, dim
 def check_foreign_keys(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str, label: str) -> DataFrame:
     """Non-NULL foreign keys absent from the dimension, with the fact rows holding each."""
     missing = missing_references(fact, [fk], dim, [dim_key])
-    return missing.select(F.lit(label).alias("dimension"), F.col(_q(fk)).alias("missing_id"), "fact_rows")
+    return missing.select(F.lit(label).alias("dimension"), _q(fk).alias("missing_id"), "fact_rows")

@@ -80,3 +80,66 @@ def read_extract_csv(
         )
         .csv(paths)
     )
+
+
+# Header checks ----------------------------------------------------------------
+
+# Where a file's extract date sits in its path: 'Fire_Incidents_20241029.csv'
+# or a partition folder 'extract_date=20241029/'.
+FILE_DATE_PATTERN = r"[=_]([0-9]{8})(?:\.csv)?(?:/|$)"
+
+
+def file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The header line of every CSV file under ``paths``: ``file``, ``header`` (raw text).
+
+    A file's header is its first line: the smallest scan position among the
+    lines of the file's first split. ``min_by`` is a map-side combined
+    aggregate, so only one row per file and task is shuffled.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value"),
+    )
+    return lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "pos").alias("header"))
+
+
+def header_matches(header: F.Column, dictionary: Dictionary) -> F.Column:
+    """True when a header line names exactly the dictionary's fields, in order."""
+    n = len(dictionary)
+    schema = ", ".join(f"c{i} string" for i in range(n + 1))
+    parsed = F.from_csv(header, schema, {"escape": '"'})
+    expected = [F.lit(name) for name in dictionary.names]
+    same = F.lit(True)
+    for i, e in enumerate(expected):
+        same = same & F.coalesce(parsed[f"c{i}"] == e, F.lit(False))
+    return same & parsed[f"c{n}"].isNull()
+
+
+def read_extract_csv_checked(
+    spark: SparkSession, paths: str | list[str], dictionary: Dictionary, date_pattern: str = FILE_DATE_PATTERN
+) -> tuple[DataFrame, DataFrame]:
+    """Read extract CSV files, rejecting whole files whose header differs from the dictionary.
+
+    Returns ``(rows, report)``: the rows of accepted files, bound by position
+    and tagged with ``extract_date`` from the file path, and one report row
+    per file with ``extract_date``, ``header_ok`` and ``rows_loaded``.
+    """
+    verdict = file_headers(spark, paths).select(
+        "file", header_matches(F.col("header"), dictionary).alias("header_ok")
+    )
+    rows = read_extract_csv(spark, paths, dictionary).withColumn("file", F.col("_metadata.file_path"))
+    per_file = rows.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+    report = verdict.join(per_file, "file", "left").select(
+        F.regexp_extract("file", date_pattern, 1).alias(EXTRACT_DATE),
+        "header_ok",
+        F.when(F.col("header_ok"), F.coalesce(F.col("rows"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
+    )
+    accepted = verdict.where("header_ok").select("file")
+    from starload.operators.joins import small_side
+
+    kept = rows.join(small_side(accepted), "file", "left_semi").select(
+        F.regexp_extract("file", date_pattern, 1).alias(EXTRACT_DATE), *[F.col(f"`{n}`") for n in dictionary.names]
+    )
+    return kept, report
