@@ -30,11 +30,18 @@ from starload.plans import reports
 from starload.sources.dictionary import numbered, type_name_col
 from starload.sources.extract import BATCH_DATE, EXTRACT_DATE, batch_date_of
 
-# Relative standard deviation of the distinct-count sketches: the reports
-# promise every estimate within 3% (incidents) and 5% (addresses) of the
-# exact count, so the sketches run at a fraction of that.
-DAILY_INCIDENTS_RSD = 0.0075
-ADDRESSES_RSD = 0.01
+# Size (log2 of buckets) of the HLL sketches behind the approximate distinct
+# counts. A sketch counts small groups exactly (it keeps a list of hashed
+# values until that list outgrows the buckets) and large ones with a relative
+# standard error of about 1.04 / sqrt(2 ** lg_k): 0.4% at 16 and 0.8% at 14,
+# well inside the promised 3% (incidents per day) and 5% (addresses).
+DAILY_INCIDENTS_LG_K = 16
+ADDRESSES_LG_K = 14
+
+
+def _approx_distinct(col: str, lg_k: int) -> F.Column:
+    """Distinct non-NULL values by a mergeable HLL sketch (partial per partition, merged once)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
 
 
 # Reports over current rows -------------------------------------------------
@@ -48,59 +55,59 @@ def current_incident_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_incident_counts(tables.current_incidents(spark, folder))
+    return reports.daily_incident_counts(tables.current_incidents(spark, folder, ["incident_date", "incident_number"]))
 
 
 def response_time_by_battalion(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.response_time_by_battalion(tables.current_incidents(spark, folder))
+    return reports.response_time_by_battalion(tables.current_incidents(spark, folder, ["battalion", "alarm_dttm", "arrival_dttm"]))
 
 
 def response_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.response_time_quantiles(tables.current_incidents(spark, folder))
+    return reports.response_time_quantiles(tables.current_incidents(spark, folder, ["battalion", "alarm_dttm", "arrival_dttm"]))
 
 
 def neighborhood_losses(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.neighborhood_losses(tables.current_incidents(spark, folder))
+    return reports.neighborhood_losses(tables.current_incidents(spark, folder, ["neighborhood_district", "estimated_property_loss", "estimated_contents_loss"]))
 
 
 def supervisor_district_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.supervisor_district_counts(tables.current_incidents(spark, folder))
+    return reports.supervisor_district_counts(tables.current_incidents(spark, folder, ["supervisor_district"]))
 
 
 def situation_durations(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.situation_durations(tables.current_incidents(spark, folder))
+    return reports.situation_durations(tables.current_incidents(spark, folder, ["primary_situation", "alarm_dttm", "close_dttm"]))
 
 
 def alarm_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.alarm_hour_profile(tables.current_incidents(spark, folder))
+    return reports.alarm_hour_profile(tables.current_incidents(spark, folder, ["alarm_dttm"]))
 
 
 def casualties_by_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.casualties_by_neighborhood(tables.current_incidents(spark, folder))
+    return reports.casualties_by_neighborhood(tables.current_incidents(spark, folder, ["neighborhood_district", "fire_fatalities", "fire_injuries", "civilian_fatalities", "civilian_injuries"]))
 
 
 def top_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_addresses(tables.current_incidents(spark, folder))
+    return reports.top_addresses(tables.current_incidents(spark, folder, ["address", "incident_number"]))
 
 
 def monthly_battalion_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_battalion_rollup(tables.current_incidents(spark, folder))
+    return reports.monthly_battalion_rollup(tables.current_incidents(spark, folder, ["incident_date", "battalion"]))
 
 
 def battalion_district_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.battalion_district_cube(tables.current_incidents(spark, folder))
+    return reports.battalion_district_cube(tables.current_incidents(spark, folder, ["battalion", "supervisor_district"]))
 
 
 def point_grid_density(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.point_grid_density(tables.current_incidents(spark, folder))
+    return reports.point_grid_density(tables.current_incidents(spark, folder, ["point_location"]))
 
 
 def fire_detector_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fire_detector_summary(tables.current_incidents(spark, folder))
+    return reports.fire_detector_summary(tables.current_incidents(spark, folder, ["detectors_present", "detector_operation", "civilian_injuries"]))
 
 
 def station_area_workload(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.station_area_workload(tables.current_incidents(spark, folder))
+    return reports.station_area_workload(tables.current_incidents(spark, folder, ["station_area", "alarm_dttm", "close_dttm", "suppression_units", "ems_units", "other_units"]))
 
 
 # Dictionary ------------------------------------------------------------------
@@ -299,7 +306,7 @@ def approx_daily_distinct_incidents(spark: SparkSession, folder: str) -> DataFra
     raw = tables.raw_extract(spark, folder)
     return raw.groupBy(parse_date(F.col("incident_date")).alias("incident_date")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("incident_number", DAILY_INCIDENTS_RSD).alias("incidents"),
+        _approx_distinct("incident_number", DAILY_INCIDENTS_LG_K).alias("incidents"),
     )
 
 
@@ -308,7 +315,7 @@ def distinct_addresses_approx(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.raw_extract(spark, folder)
     return raw.groupBy("battalion").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("address", ADDRESSES_RSD).alias("addresses"),
+        _approx_distinct("address", ADDRESSES_LG_K).alias("addresses"),
     )
 
 

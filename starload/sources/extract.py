@@ -44,9 +44,39 @@ def bind_by_position(
     return raw.select(*kept, *bound)
 
 
+def table_column_name(field_name: str) -> str:
+    """How an extract table names a field's column: lower case, spaces as '_'."""
+    return field_name.lower().replace(" ", "_")
+
+
+def field_columns(raw: DataFrame, dictionary: Dictionary, keep: tuple[str, ...] = (EXTRACT_DATE,)) -> list[str]:
+    """The raw table's column for each dictionary field, in dictionary order.
+
+    Columns are matched by their derived names when every field has one;
+    otherwise the table is taken to hold the fields in dictionary order.
+    """
+    data_cols = [c for c in raw.columns if c not in keep]
+    wanted = [table_column_name(f.name) for f in dictionary.fields]
+    if set(wanted) <= set(data_cols) and len(set(wanted)) == len(wanted):
+        return wanted
+    if len(data_cols) != len(dictionary):
+        raise ValueError(
+            f"extract has {len(data_cols)} fields but the dictionary has {len(dictionary)}"
+        )
+    return data_cols
+
+
 def read_extract_table(raw: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Raw extract table -> ``extract_date`` plus the fields under their source names."""
-    return bind_by_position(raw, dictionary)
+    """Raw extract table -> ``extract_date`` plus the fields under their source names, as text.
+
+    A table names each field's column after the field, so columns are bound
+    by that name; a file is bound by position (see :func:`bind_by_position`).
+    """
+    cols = field_columns(raw, dictionary)
+    return raw.select(
+        F.col(EXTRACT_DATE),
+        *[F.col(f"`{c}`").cast("string").alias(f.name) for c, f in zip(cols, dictionary.fields)],
+    )
 
 
 def dated_batch(extract: DataFrame, execution_date: str) -> DataFrame:

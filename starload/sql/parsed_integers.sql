@@ -1,12 +1,13 @@
+-- Non-NULL texts of every extract column whose dictionary type is Integer.
+WITH typed_columns AS (
+  SELECT replace(lower(field_name), ' ', '_') AS column_name FROM field_dictionary WHERE data_type = 'Integer'
+),
+cells AS (
+  SELECT column_name, raw
+  FROM (UNPIVOT (SELECT * EXCLUDE (extract_date) FROM incident_extract) ON COLUMNS(*) INTO NAME column_name VALUE raw)
+)
 SELECT raw,
        CASE WHEN regexp_full_match(raw, '-?[0-9]+') THEN TRY_CAST(raw AS INTEGER) END AS value,
        COUNT(*) AS cells
-FROM (UNPIVOT (SELECT exposure_number, suppression_units, suppression_personnel, ems_units, ems_personnel,
-                      other_units, other_personnel, fire_fatalities, fire_injuries, civilian_fatalities,
-                      civilian_injuries, number_of_alarms, floor_of_fire_origin,
-                      number_of_floors_with_minimum_damage, number_of_floors_with_significant_damage,
-                      number_of_floors_with_heavy_damage, number_of_floors_with_extreme_damage,
-                      number_of_sprinkler_heads_operating
-               FROM incident_extract)
-      ON COLUMNS(*) INTO NAME c VALUE raw)
+FROM cells JOIN typed_columns USING (column_name)
 GROUP BY raw

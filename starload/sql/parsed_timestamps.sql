@@ -1,7 +1,13 @@
+-- Non-NULL texts of every extract column whose dictionary type is Date & Time.
+WITH typed_columns AS (
+  SELECT replace(lower(field_name), ' ', '_') AS column_name FROM field_dictionary WHERE data_type = 'Date & Time'
+),
+cells AS (
+  SELECT column_name, raw
+  FROM (UNPIVOT (SELECT * EXCLUDE (extract_date) FROM incident_extract) ON COLUMNS(*) INTO NAME column_name VALUE raw)
+)
 SELECT raw,
-       CASE WHEN regexp_full_match(raw, '[0-9]{4}/[0-9]{2}/[0-9]{2} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)')
-            THEN try_strptime(raw, '%Y/%m/%d %I:%M:%S %p') END AS value,
+       CASE WHEN regexp_full_match(raw, '[0-9]{4}/[0-9]{2}/[0-9]{2} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)') THEN try_strptime(raw, '%Y/%m/%d %I:%M:%S %p') END AS value,
        COUNT(*) AS cells
-FROM (UNPIVOT (SELECT alarm_dttm, arrival_dttm, close_dttm, data_as_of, data_loaded_at FROM incident_extract)
-      ON COLUMNS(*) INTO NAME c VALUE raw)
+FROM cells JOIN typed_columns USING (column_name)
 GROUP BY raw

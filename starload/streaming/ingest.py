@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.plans.warehouse import Warehouse
-from starload.sources.extract import EXTRACT_DATE, bind_by_position
+from starload.sources.extract import EXTRACT_DATE, read_extract_table
 
 
 def extract_file_schema(field_names: list[str]) -> StructType:
@@ -37,7 +37,7 @@ def read_extract_stream(spark: SparkSession, source: str, schema: StructType, fi
 
 def load_micro_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Daily-load every extract date present in one micro-batch, oldest first."""
-    bound = bind_by_position(batch, warehouse.dictionary)
+    bound = read_extract_table(batch, warehouse.dictionary)
     # One row per file in the micro-batch: a handful of dates per trigger.
     dates = sorted(r[0] for r in bound.select(EXTRACT_DATE).distinct().collect())
     for day in dates:

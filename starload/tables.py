@@ -16,7 +16,7 @@ from starload.model import ID_FIELD, VERSION_FIELD
 from starload.operators.current import latest_per_key
 from starload.operators.typing import type_fields
 from starload.sources.dictionary import Dictionary, read_dictionary
-from starload.sources.extract import BATCH_DATE, EXTRACT_DATE, batch_date_of, bind_by_position
+from starload.sources.extract import BATCH_DATE, EXTRACT_DATE, batch_date_of, field_columns, read_extract_table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,24 +37,34 @@ def raw_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_fields(spark: SparkSession, folder: str, dictionary: Dictionary | None = None) -> DataFrame:
-    """The extract bound by position to the dictionary's source names, still text."""
+    """The extract bound to the dictionary's source names, still text."""
     d = dictionary or load_dictionary(spark, folder)
-    return bind_by_position(raw_extract(spark, folder), d)
+    return read_extract_table(raw_extract(spark, folder), d)
 
 
-def raw_field_names(spark: SparkSession, folder: str) -> list[str]:
-    """The extract table's own column names of the fields, in field order."""
-    return [c for c in raw_extract(spark, folder).columns if c != EXTRACT_DATE]
+def raw_field_names(spark: SparkSession, folder: str, dictionary: Dictionary | None = None) -> list[str]:
+    """The extract table's own column names of the fields, in dictionary order."""
+    d = dictionary or load_dictionary(spark, folder)
+    return field_columns(raw_extract(spark, folder), d)
 
 
 def typed_rows(
-    spark: SparkSession, folder: str, dictionary: Dictionary | None = None, lenient_points: bool = False
+    spark: SparkSession,
+    folder: str,
+    dictionary: Dictionary | None = None,
+    lenient_points: bool = False,
+    fields: list[str] | None = None,
 ) -> DataFrame:
-    """All extract rows typed as landing stores them, with ``batch_date`` from the file date."""
+    """Extract rows typed as landing stores them, with ``batch_date`` from the file date.
+
+    ``fields`` (source names) limits the result to those fields, so the scan
+    reads and types only them; all fields by default.
+    """
     d = dictionary or load_dictionary(spark, folder)
     bound = extract_fields(spark, folder, d)
-    typed = type_fields(bound, d, lenient_points=lenient_points)
-    return typed.select(*[F.col(f"`{n}`") for n in d.names], batch_date_of(F.col(EXTRACT_DATE)).alias(BATCH_DATE))
+    names = d.names if fields is None else [n for n in d.names if n in set(fields)]
+    typed = type_fields(bound.select(EXTRACT_DATE, *[F.col(f"`{n}`") for n in names]), d, lenient_points=lenient_points)
+    return typed.select(*[F.col(f"`{n}`") for n in names], batch_date_of(F.col(EXTRACT_DATE)).alias(BATCH_DATE))
 
 
 def to_business_names(df: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -63,8 +73,19 @@ def to_business_names(df: DataFrame, dictionary: Dictionary) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
-def current_incidents(spark: SparkSession, folder: str, dictionary: Dictionary | None = None) -> DataFrame:
-    """One current row per exposure ID over all extracts, under business names."""
+def current_incidents(
+    spark: SparkSession, folder: str, columns: list[str] | None = None, dictionary: Dictionary | None = None
+) -> DataFrame:
+    """One current row per exposure ID over all extracts, under business names.
+
+    ``columns`` (business names) are the columns a report needs; only those,
+    plus the ID and version that decide the current row, are read, typed and
+    carried through the reduction. All columns by default.
+    """
     d = dictionary or load_dictionary(spark, folder)
-    current = latest_per_key(typed_rows(spark, folder, d), ID_FIELD, VERSION_FIELD, BATCH_DATE)
+    to_source = dict(zip(d.business_names(), d.names))
+    fields = None
+    if columns is not None:
+        fields = sorted({to_source[c] for c in columns if c in to_source} | {ID_FIELD, VERSION_FIELD})
+    current = latest_per_key(typed_rows(spark, folder, d, fields=fields), ID_FIELD, VERSION_FIELD, BATCH_DATE)
     return to_business_names(current, d)
