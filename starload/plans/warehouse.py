@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -34,7 +35,7 @@ from starload.model import (
 from starload.operators.columns import conform_to_table
 from starload.operators.constraints import check_not_null, check_unique, missing_references
 from starload.operators.joins import small_side
-from starload.operators.keys import key_new_members, new_members, with_row_index
+from starload.operators.keys import with_row_index
 from starload.operators.typing import type_fields
 from starload.sources.dictionary import Dictionary
 from starload.sources.extract import BATCH_DATE, batch_date_of, dated_batch
@@ -226,14 +227,17 @@ class Warehouse:
         """Replace one ``batch_date`` partition of ``table`` with ``rows`` (which may be empty)."""
         body = StructType([f for f in schema.fields if f.name != BATCH_DATE])
         view = f"_starload_batch_{uuid.uuid4().hex}"
+        # The statement runs in the rows' own session: inside a streaming
+        # micro-batch that is a clone of the warehouse's session.
+        session = rows.sparkSession
         conform_to_table(rows.drop(BATCH_DATE), body).createOrReplaceTempView(view)
         try:
-            self.spark.sql(
+            session.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION ({_q(BATCH_DATE)} = DATE'{batch.isoformat()}') "
                 f"SELECT * FROM {_q(view)}"
             )
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
     def _append(self, table: str, rows: DataFrame, schema: StructType) -> None:
         conform_to_table(rows, schema).write.insertInto(table)
@@ -280,43 +284,72 @@ class Warehouse:
     def load_dimensions(self, source_rows: DataFrame, specs: Sequence[DimensionSpec] | None = None) -> None:
         """Append the new members found in ``source_rows`` (landing-typed) to each dimension.
 
-        Existing members keep their keys; new members get distinct keys above
-        the dimension's largest key. The new members of all dimensions are
-        computed in one plan and materialized once in the shared checkpoint
-        folder, so the keys that are checked (unique and non-NULL members and
-        keys) are exactly the keys that are appended.
+        All dimensions are handled by one plan: the rows become (dimension,
+        member) pairs, one distinct and one anti join against the existing
+        members leave the new ones, and one numbering pass keys them above
+        each dimension's largest key (keys are unique, not necessarily
+        consecutive). The keyed members are materialized once in the shared
+        checkpoint folder, so the keys that are checked are the keys that are
+        appended. Existing members keep their keys.
         """
         specs = tuple(specs or self.dimensions)
         maxes = self._max_keys((d.table, self.spark.table(self.dim(d))) for d in specs)
-        parts = []
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(d.table).alias("_dim"), F.col(_q(d.source)).cast("string").alias("_member")) for d in specs])
+        )
+        candidates = source_rows.select(pairs.alias("p")).select("p.*").where(F.col("_member").isNotNull()).distinct()
+        existing = None
         for d in specs:
-            existing = self.spark.table(self.dim(d))
-            cands = source_rows.select(F.col(_q(d.source)).alias(d.member))
-            fresh = key_new_members(new_members(cands, existing, d.member), d.member, TABLE_ID, maxes[d.table] + 1)
-            parts.append(fresh.select(F.lit(d.table).alias("_dim"), TABLE_ID, F.col(d.member).cast("string").alias("_member")))
-        keyed = parts[0]
-        for p in parts[1:]:
-            keyed = keyed.unionByName(p)
-        keyed = keyed.checkpoint(eager=True)
-        counts = {r["_dim"]: r["n"] for r in keyed.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
-        grown = [d for d in specs if counts.get(d.table, 0) > 0]
+            e = self.spark.table(self.dim(d)).select(F.lit(d.table).alias("_dim"), F.col(d.member).cast("string").alias("_member"))
+            existing = e if existing is None else existing.unionByName(e)
+        fresh = candidates.join(small_side(existing), ["_dim", "_member"], "left_anti")
+        base = F.create_map(*[x for d in specs for x in (F.lit(d.table), F.lit(maxes[d.table]))])[F.col("_dim")]
+        keyed = with_row_index(fresh, "_index", 1).select(
+            "_dim", (base + F.col("_index")).alias(TABLE_ID), "_member"
+        ).checkpoint(eager=True)
+        new_rows = {}
+        summaries = []
+        for d in specs:
+            member_type = self.dimension_schema(d)[d.member].dataType
+            new_rows[d] = keyed.where(F.col("_dim") == d.table).select(
+                TABLE_ID, F.col("_member").cast(member_type).alias(d.member)
+            )
+            after = (
+                self.spark.table(self.dim(d))
+                .withColumn("_new", F.lit(0))
+                .unionByName(new_rows[d].withColumn("_new", F.lit(1)))
+            )
+            summaries.append(
+                after.agg(
+                    F.count(F.lit(1)).alias("rows"),
+                    F.count_distinct(d.member).alias("members"),
+                    F.count_distinct(TABLE_ID).alias("keys"),
+                    F.count(F.when(F.col(d.member).isNull() | F.col(TABLE_ID).isNull(), 1)).alias("nulls"),
+                    F.sum("_new").alias("new"),
+                ).select(F.lit(d.table).alias("dim"), "*")
+            )
+        out = summaries[0]
+        for x in summaries[1:]:
+            out = out.unionByName(x)
+        results = out.collect()
+        grown = [d for d in specs if any(r["dim"] == d.table and r["new"] > 0 for r in results)]
         if not grown:
             return
-        checks = []
-        for d in grown:
-            member_type = self.dimension_schema(d)[d.member].dataType
-            fresh = keyed.where(F.col("_dim") == d.table).select(TABLE_ID, F.col("_member").cast(member_type).alias(d.member))
-            after = self.spark.table(self.dim(d)).unionByName(fresh)
-            checks += [
-                (f"{d.table}: repeated member", check_unique(after, [d.member])),
-                (f"{d.table}: repeated key", check_unique(after, [TABLE_ID])),
-                (f"{d.table}: NULL member or key", check_not_null(after, [d.member, TABLE_ID])),
-            ]
-        self._require_none(checks)
+        bad = [r["dim"] for r in results if not (r["rows"] == r["members"] == r["keys"] and r["nulls"] == 0)]
+        if bad:
+            details = []
+            for d in grown:
+                if d.table in bad:
+                    after = self.spark.table(self.dim(d)).unionByName(new_rows[d])
+                    details += [
+                        (f"{d.table}: repeated member", check_unique(after, [d.member])),
+                        (f"{d.table}: repeated key", check_unique(after, [TABLE_ID])),
+                        (f"{d.table}: NULL member or key", check_not_null(after, [d.member, TABLE_ID])),
+                    ]
+            self._require_none(details)
+            raise IntegrityError(f"integrity checks failed: {bad}")
         for d in grown:
-            member_type = self.dimension_schema(d)[d.member].dataType
-            fresh = keyed.where(F.col("_dim") == d.table).select(TABLE_ID, F.col("_member").cast(member_type).alias(d.member))
-            self._append(self.dim(d), fresh, self.dimension_schema(d))
+            self._append(self.dim(d), new_rows[d], self.dimension_schema(d))
 
     def fact_rows(self, source_rows: DataFrame, first_key: int | Column) -> DataFrame:
         """Key landing rows and swap each dimension field for its surrogate key.
@@ -362,8 +395,15 @@ class Warehouse:
         others = self.spark.table(self.fact).where(F.col(BATCH_DATE) != F.lit(batch))
         base = self._max_keys([("fact", others)])["fact"]
         fact = self.conform_fact(self.fact_rows(self.landing_rows(batch), base + 1))
-        self.check_fact(fact)
-        self._overwrite_partition(self.fact, fact, self.fact_schema(), batch)
+        # Kept between the check and the write so the keyed rows are built
+        # once; a lost block is rebuilt from the landing scan, which numbers
+        # rows the same way every time.
+        fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.check_fact(fact)
+            self._overwrite_partition(self.fact, fact, self.fact_schema(), batch)
+        finally:
+            fact.unpersist()
 
     # Loads ----------------------------------------------------------------------
 
