@@ -417,12 +417,14 @@ TABLE_ID_COL = "_table_id"
 
 def conform_to_table(spark: SparkSession, folder: str, execution_date: str = DEFAULT_EXECUTION_DATE) -> DataFrame:
     """Fact rows of one day as the lookups produce them, aligned by name to the fact table."""
+    from starload.plans.warehouse import fact_key_start
+
     wh, d = _warehouse(spark, folder)
     batch = _date(execution_date)
     wh.land(tables.extract_fields(spark, folder, d).transform(lambda x: _day(x, execution_date)), batch)
     landed = wh.landing_rows(batch)
     wh.load_dimensions(landed)
-    built = wh.fact_rows(landed, 1)
+    built = wh.fact_rows(landed, fact_key_start(F.col(BATCH_DATE)))
     conformed = wh.conform_fact(built)
     return conformed.select(TABLE_ID_COL, "id", *[x.foreign_key for x in wh.dimensions], BATCH_DATE)
 

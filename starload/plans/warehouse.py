@@ -42,6 +42,18 @@ from starload.sources.extract import BATCH_DATE, batch_date_of, dated_batch
 
 QUARANTINE_TABLE = "fire_incidents_quarantine"
 
+# Fact keys are (days since 1970-01-01 of the batch) * 2**ROW_BITS + row number
+# within the load: unique across batches with no lookup of earlier keys, later
+# batches above earlier ones, and the same keys again when a batch is reloaded.
+# A batch may hold up to 2**40 (about 1.1e12) rows.
+ROW_BITS = 40
+
+
+def fact_key_start(batch_date: Column) -> Column:
+    """First fact key of the batch a row belongs to."""
+    days = F.datediff(batch_date, F.lit(dt.date(1970, 1, 1))).cast("long")
+    return F.shiftleft(days, ROW_BITS) + F.lit(1)
+
 
 class IntegrityError(RuntimeError):
     """A key or reference check found violations; nothing further was written."""
@@ -392,9 +404,7 @@ class Warehouse:
 
     def load_fact(self, batch: dt.date) -> None:
         """Build, check and write the fact partition of one landed batch."""
-        others = self.spark.table(self.fact).where(F.col(BATCH_DATE) != F.lit(batch))
-        base = self._max_keys([("fact", others)])["fact"]
-        fact = self.conform_fact(self.fact_rows(self.landing_rows(batch), base + 1))
+        fact = self.conform_fact(self.fact_rows(self.landing_rows(batch), fact_key_start(F.col(BATCH_DATE))))
         # Kept between the check and the write so the keyed rows are built
         # once; a lost block is rebuilt from the landing scan, which numbers
         # rows the same way every time.
@@ -434,14 +444,14 @@ class Warehouse:
     def rebuild_business(self) -> None:
         """Recreate dimensions and fact from every batch in landing.
 
-        Members are keyed in natural-key order; fact rows are numbered where
-        the landing scan reads them and appended in one write.
+        Fact rows are numbered where the landing scan reads them, keyed by
+        their batch as a daily load keys them, and appended in one write.
         """
         self.drop_business()
         self.create_business()
         landed = self.landing_rows()
         self.load_dimensions(landed)
-        fact = self.conform_fact(self.fact_rows(landed, 1))
+        fact = self.conform_fact(self.fact_rows(landed, fact_key_start(F.col(BATCH_DATE))))
         self.check_fact(fact)
         self._append(self.fact, fact, self.fact_schema())
 

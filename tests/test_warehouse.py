@@ -65,9 +65,11 @@ def test_successive_days(spark, setting):
         now = _members(spark, wh, name)
         assert all(now[m] == k for m, k in keys.items())
     sizes = _sizes(wh)
+    keys = sorted(r._table_id for r in spark.table(wh.fact).collect())
     wh.daily_load(extract, "20240102")
     wh.daily_load(extract, "20240103")
     assert _sizes(wh) == sizes
+    assert sorted(r._table_id for r in spark.table(wh.fact).collect()) == keys
     assert sizes["business.fact_fire_incidents"] == 7 and sizes["landing.fire_incidents"] == 7
     facts = spark.table(wh.fact).groupBy("batch_date").agg(F.min("_table_id").alias("lo"), F.max("_table_id").alias("hi"), F.count_distinct("_table_id").alias("n"), F.count(F.lit(1)).alias("rows")).orderBy("batch_date").collect()
     assert [r.n for r in facts] == [r.rows for r in facts] == [5, 2]
