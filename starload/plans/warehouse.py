@@ -319,6 +319,10 @@ class Warehouse:
         keyed = with_row_index(fresh, "_index", 1).select(
             "_dim", (base + F.col("_index")).alias(TABLE_ID), "_member"
         ).checkpoint(eager=True)
+        counts = {r["_dim"]: r["n"] for r in keyed.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
+        specs = [d for d in specs if counts.get(d.table, 0) > 0]
+        if not specs:
+            return
         new_rows = {}
         summaries = []
         for d in specs:
