@@ -192,16 +192,20 @@ class Warehouse:
     def drop_business(self) -> None:
         self.spark.sql(f"DROP DATABASE IF EXISTS {_q(self.databases[BUSINESS_LAYER])} CASCADE")
 
-    def setup(self) -> "Warehouse":
-        """Drop both layers with their data and create the six empty tables."""
-        for layer in (LANDING_LAYER, BUSINESS_LAYER):
-            self.spark.sql(f"DROP DATABASE IF EXISTS {_q(self.databases[layer])} CASCADE")
+    def create_tables(self) -> "Warehouse":
+        """Create whichever layers and tables do not exist yet; existing data stays."""
         self._create_database(LANDING_LAYER)
         self._create_table(self.landing, self.landing_schema(), partitioned=True)
         self._create_table(self.quarantine, self.quarantine_schema(), partitioned=True)
         self.create_business()
         return self
 
+    def setup(self) -> "Warehouse":
+        """Drop both layers with their data and create the six empty tables."""
+        for layer in (LANDING_LAYER, BUSINESS_LAYER):
+            self.spark.sql(f"DROP DATABASE IF EXISTS {_q(self.databases[layer])} CASCADE")
+        return self.create_tables()
+
     def table_columns(self) -> DataFrame:
         """One row per column of the six tables: layer, table, position, name, type."""
         rows = []

@@ -173,3 +173,32 @@ def read_extract_csv_checked(
         F.regexp_extract("file", date_pattern, 1).alias(EXTRACT_DATE), *[F.col(f"`{n}`") for n in dictionary.names]
     )
     return kept, report
+
+
+# Daily files --------------------------------------------------------------------
+
+# How a daily extract file is named, by its execution date.
+DAILY_FILE_TEMPLATE = "Fire_Incidents_{date}.csv"
+
+
+def daily_file_path(folder: str, execution_date: str, template: str = DAILY_FILE_TEMPLATE) -> str:
+    """Path of one day's extract file in ``folder``."""
+    return f"{folder.rstrip('/')}/{template.format(date=execution_date)}"
+
+
+def read_daily_csv(spark: SparkSession, folder: str, execution_date: str, dictionary: Dictionary) -> DataFrame:
+    """One day's CSV file as raw text fields plus ``extract_date``, ready for a daily load."""
+    rows = read_extract_csv(spark, daily_file_path(folder, execution_date), dictionary)
+    return rows.select(F.lit(execution_date).alias(EXTRACT_DATE), *[F.col(f"`{n}`") for n in dictionary.names])
+
+
+def read_csv_untyped(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """CSV files with names from their header and every column as text (no dictionary)."""
+    return spark.read.options(header=True, escape='"').csv(paths)
+
+
+def read_typed_csv(spark: SparkSession, paths: str | list[str], dictionary: Dictionary, lenient_points: bool = False) -> DataFrame:
+    """CSV files bound by position and typed as landing stores them."""
+    from starload.operators.typing import type_fields
+
+    return type_fields(read_extract_csv(spark, paths, dictionary), dictionary, lenient_points=lenient_points)

@@ -52,3 +52,26 @@ def test_header_check_rejects_whole_files(spark, tmp_path):
     # Without the check, every file binds by position.
     loose = read_extract_csv(spark, os.path.join(tmp_path, "in"), _dictionary(spark))
     assert loose.where(F.col("`Incident Number`") == "3").first()["Station Area"] == "05"
+
+
+def test_daily_file_through_the_command_line(spark, tmp_path):
+    from starload.__main__ import main
+
+    dict_path = os.path.join(tmp_path, "dictionary.csv")
+    with open(dict_path, "w") as f:
+        f.write("Field Name,Data Type,Definition,Notes\n")
+        for name, label in [("ID", "Text"), ("Incident Date", "Date"), ("Battalion", "Text"),
+                            ("Supervisor District", "Text"), ("neighborhood_district", "Text"), ("point", "Coordinates")]:
+            f.write(f"{name},{label},,\n")
+    # Made-up daily file: two exposures, one without a battalion.
+    _write(os.path.join(tmp_path, "files", "Fire_Incidents_20241029.csv"), "ID,Incident Date,Battalion,Supervisor District,neighborhood_district,point",
+           ["171188700,2017/10/09,B04,5,Tenderloin,POINT (-122.414792 37.785999)", "171188701,2017/10/09,,5,Tenderloin,"])
+    dbs = ["--landing-db", "cli_landing", "--business-db", "cli_business"]
+    main(["setup", "--dictionary", dict_path, *dbs])
+    main(["load", "--dictionary", dict_path, "--files", os.path.join(tmp_path, "files"), "--date", "20241029", *dbs])
+    main(["load", "--dictionary", dict_path, "--files", os.path.join(tmp_path, "files"), "--date", "20241029", *dbs])
+    fact = spark.table("cli_business.fact_fire_incidents").orderBy("id").collect()
+    assert [r.battalion_id is None for r in fact] == [False, True]
+    assert spark.table("cli_business.dim_battalions").collect()[0].battalion == "B04"
+    point = spark.table("cli_landing.fire_incidents").orderBy("ID").first().point
+    assert (point.x, point.y) == (-122.414792, 37.785999)
