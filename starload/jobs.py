@@ -599,3 +599,51 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, execution_date: str =
     bad = quarantine_rows(day.withColumn(EXTRACT_DATE, F.lit(execution_date)), d, tables.raw_field_names(spark, folder))
     wh._overwrite_partition(wh.quarantine, bad, wh.quarantine_schema(), batch)
     return spark.table(wh.quarantine).where(F.col(BATCH_DATE) == F.lit(batch)).select("extract_date", "id", "bad_fields")
+
+
+# Audit ------------------------------------------------------------------------
+
+
+def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per extract file: what a delivery brought and how clean it was.
+
+    ``rows``; ``distinct_ids`` (non-NULL exposure IDs); ``repeated_lines``
+    (rows minus distinct rows over all columns); ``bad_rows`` (rows with a
+    field that does not parse, POINT EMPTY not counted); ``new_ids`` (IDs no
+    earlier file held). Three aggregations, each combined map-side, joined
+    on the file date (one row per file each).
+    """
+    from starload.operators.typing import failed_cells
+
+    d = tables.load_dictionary(spark, folder)
+    raw = tables.raw_extract(spark, folder)
+    bound = tables.extract_fields(spark, folder, d)
+    failed = failed_cells(bound, d, empty_point_fails=False)
+    any_failed = F.lit(False)
+    for f in d.fields:
+        any_failed = any_failed | failed[f.name]
+    per_file = bound.groupBy(EXTRACT_DATE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.col("ID")).alias("distinct_ids"),
+        F.count(F.when(any_failed, 1)).alias("bad_rows"),
+    )
+    repeats = repeated_lines(raw, EXTRACT_DATE).select(EXTRACT_DATE, F.col("repeated").alias("repeated_lines"))
+    firsts = (
+        raw.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.min(EXTRACT_DATE).alias(EXTRACT_DATE))
+        .groupBy(EXTRACT_DATE)
+        .agg(F.count(F.lit(1)).alias("new_ids"))
+    )
+    return (
+        per_file.join(repeats, EXTRACT_DATE, "left")
+        .join(firsts, EXTRACT_DATE, "left")
+        .select(
+            EXTRACT_DATE,
+            "rows",
+            "distinct_ids",
+            "repeated_lines",
+            "bad_rows",
+            F.coalesce(F.col("new_ids"), F.lit(0)).cast("long").alias("new_ids"),
+        )
+    )

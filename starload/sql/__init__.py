@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``.sql`` file is named for what it computes and reads the input tables
 as views under their own names (``incident_extract``, ``field_dictionary``,
@@ -39,8 +39,8 @@ def read_sql(name: str) -> str:
     return text.strip().rstrip(";")
 
 
-def oracle_queries() -> dict[str, str]:
-    """Job name -> DuckDB SQL for every job with a reference query."""
+def expected_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL for every job whose result it states."""
     files = {p.stem for p in _HERE.glob("*.sql")} - _SKIP
     by_file = {v: k for k, v in _FILES.items()}
     return {by_file.get(f, f): read_sql(f) for f in sorted(files)}

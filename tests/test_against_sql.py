@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as the SQL, on real tables."""
+"""Every job with expected SQL returns the same rows as the SQL, on real tables."""
 
 import pytest
 
 from starload import jobs
-from starload.sql import oracle_queries
+from starload.sql import expected_sql
 from tests.sql_compare import assert_same, duck
 
 JOBS = {
@@ -23,10 +23,10 @@ LONG = {"incremental_load", "resume_after_stop", "rollback_batch", "streaming_ex
         "streaming_incident_counts", "streaming_member_first_seen"}
 # Reports over current rows: the odd copy holds exposure IDs whose newest
 # records tie with different contents, where the kept row is open.
-CURRENT = {n for n, s in oracle_queries().items() if "current_incidents" in s}
+CURRENT = {n for n, s in expected_sql().items() if "current_incidents" in s}
 WAREHOUSE = {"daily_load", "star_rebuild"}
 
-NAMES = sorted(set(oracle_queries()) - LONG)
+NAMES = sorted(set(expected_sql()) - LONG)
 
 
 def _job(name):
@@ -38,14 +38,14 @@ def test_medium_tables(spark, medium, name):
     folder = medium
     if name in WAREHOUSE:
         pytest.skip("checked on the small tables")
-    assert_same(_job(name)(spark, folder), duck(folder), oracle_queries()[name])
+    assert_same(_job(name)(spark, folder), duck(folder), expected_sql()[name])
 
 
 @pytest.mark.parametrize("name", sorted(WAREHOUSE))
 def test_small_tables(spark, small, name):
-    assert_same(_job(name)(spark, small), duck(small), oracle_queries()[name])
+    assert_same(_job(name)(spark, small), duck(small), expected_sql()[name])
 
 
 @pytest.mark.parametrize("name", sorted(set(NAMES) - CURRENT - WAREHOUSE))
 def test_odd_tables(spark, odd, name):
-    assert_same(_job(name)(spark, odd), duck(odd), oracle_queries()[name])
+    assert_same(_job(name)(spark, odd), duck(odd), expected_sql()[name])
