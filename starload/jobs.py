@@ -582,7 +582,6 @@ def star_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     wh, d = _warehouse(spark, folder)
     rows = tables.extract_fields(spark, folder, d).withColumn(BATCH_DATE, batch_date_of(F.col(EXTRACT_DATE)))
     wh.land_all(rows.drop(EXTRACT_DATE))
-    wh.load_dimensions(wh.landing_rows())
     wh.drop_business()
     wh.rebuild_business()
     return wh.table_sizes()

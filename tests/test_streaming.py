@@ -39,3 +39,43 @@ def test_counts_resume_without_double_counting(spark, tmp_path):
     assert first[("incident_date", "2024-09-01")] == ("20241102", 2)
     assert first[("supervisor_district", "1")] == ("20241101", 3)
     assert ("incident_date", None) not in first
+
+
+def test_ingest_resumes_after_a_stop(spark, tmp_path):
+    from pyspark.sql.utils import StreamingQueryException
+
+    from starload.plans.warehouse import Warehouse
+    from starload.sources.dictionary import read_dictionary
+    from starload.streaming.ingest import extract_file_schema, load_micro_batch, start_extract_ingest
+
+    fields = [("ID", "Text"), ("Incident Date", "Date"), ("Battalion", "Text"), ("Supervisor District", "Text"),
+              ("neighborhood_district", "Text")]
+    d = read_dictionary(spark.createDataFrame(fields, "field_name string, data_type string"))
+    names = ["id", "incident_date", "battalion", "supervisor_district", "neighborhood_district"]
+    wh = Warehouse.isolated(spark, d).setup()
+    src, ckpt = os.path.join(tmp_path, "src"), os.path.join(tmp_path, "ckpt")
+    schema = extract_file_schema(names)
+    for day in ["20241101", "20241102"]:
+        _drop_day(spark, src, day)
+    calls = {"n": 0}
+
+    def stop_in_second_batch(batch, epoch):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped on purpose")
+        load_micro_batch(wh, batch)
+
+    from starload.streaming.ingest import read_extract_stream
+
+    first = (read_extract_stream(spark, src, schema).writeStream.foreachBatch(stop_in_second_batch)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    try:
+        first.awaitTermination()
+    except StreamingQueryException:
+        pass
+    _drop_day(spark, src, "20241103")
+    start_extract_ingest(spark, wh, src, names, ckpt).awaitTermination()
+    counts = {str(r.batch_date): (r.landing_rows, r.fact_rows) for r in wh.batch_counts().collect()}
+    assert counts == {"2024-11-01": (3, 3), "2024-11-02": (2, 2), "2024-11-03": (2, 2)}
+    battalions = sorted(r.battalion for r in spark.table(wh.dim(wh.dimensions[1])).collect())
+    assert battalions == ["B01", "B02", "b01"]
