@@ -239,14 +239,23 @@ class Warehouse:
 
     # Writes ---------------------------------------------------------------------
 
-    def _overwrite_partition(self, table: str, rows: DataFrame, schema: StructType, batch: dt.date) -> None:
-        """Replace one ``batch_date`` partition of ``table`` with ``rows`` (which may be empty)."""
+    def _overwrite_partition(
+        self, table: str, rows: DataFrame, schema: StructType, batch: dt.date, sort_by: str | None = None
+    ) -> None:
+        """Replace one ``batch_date`` partition of ``table`` with ``rows`` (which may be empty).
+
+        ``sort_by`` orders rows within each written file (no shuffle), so the
+        files' min/max statistics let filters on that column skip row groups.
+        """
         body = StructType([f for f in schema.fields if f.name != BATCH_DATE])
         view = f"_starload_batch_{uuid.uuid4().hex}"
         # The statement runs in the rows' own session: inside a streaming
         # micro-batch that is a clone of the warehouse's session.
         session = rows.sparkSession
-        conform_to_table(rows.drop(BATCH_DATE), body).createOrReplaceTempView(view)
+        out = conform_to_table(rows.drop(BATCH_DATE), body)
+        if sort_by is not None:
+            out = out.sortWithinPartitions(sort_by)
+        out.createOrReplaceTempView(view)
         try:
             session.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION ({_q(BATCH_DATE)} = DATE'{batch.isoformat()}') "
@@ -419,7 +428,8 @@ class Warehouse:
         fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.check_fact(fact)
-            self._overwrite_partition(self.fact, fact, self.fact_schema(), batch)
+            date_key = next((d.foreign_key for d in self.dimensions if d.name == "incident_date"), None)
+            self._overwrite_partition(self.fact, fact, self.fact_schema(), batch, sort_by=date_key)
         finally:
             fact.unpersist()
 
