@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FloatType, IntegerType, TimestampNTZType
+from pyspark.sql.types import FloatType, IntegerType, TimestampNTZType
 
 from starload import tables
 from starload.functions.names import normalize_name_col
@@ -17,7 +17,6 @@ from starload.functions.parse import parse_date, parse_float, parse_integer, par
 from starload.functions.points import format_point, parse_point_literal, parse_wkt_point
 from starload.model import ID_FIELD, VERSION_FIELD
 from starload.operators.constraints import check_not_null, check_unique
-from starload.operators.current import latest_per_key
 from starload.operators.profile import (
     column_profile,
     repeated_lines,
@@ -48,10 +47,17 @@ def _approx_distinct(col: str, lg_k: int) -> F.Column:
 
 
 def current_incident_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per exposure ID: the newest ``data_as_of`` wins, then the later file."""
-    d = tables.load_dictionary(spark, folder)
-    current = latest_per_key(tables.typed_rows(spark, folder, d), ID_FIELD, VERSION_FIELD, BATCH_DATE)
-    return current.select(F.col(ID_FIELD), F.col(VERSION_FIELD), F.col(BATCH_DATE))
+    """Upsert every extract, in date order, into a current table: one row per exposure ID.
+
+    The newest ``data_as_of`` wins, then the later file; the table keeps all
+    typed fields of the kept row. Reports read the same rows computed in one
+    pass over all extracts (:func:`tables.current_incidents`).
+    """
+    wh, d = _warehouse(spark, folder)
+    typed = tables.typed_rows(spark, folder, d).withColumn(EXTRACT_DATE, F.date_format(BATCH_DATE, "yyyyMMdd"))
+    for day in _extract_dates(spark, folder):
+        wh.merge_current(typed.where(F.col(EXTRACT_DATE) == day).drop(EXTRACT_DATE))
+    return spark.table(wh.current).select(F.col(ID_FIELD), F.col(VERSION_FIELD), F.col(BATCH_DATE))
 
 
 def daily_incident_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,9 +38,10 @@ from starload.operators.joins import small_side
 from starload.operators.keys import with_row_index
 from starload.operators.typing import type_fields
 from starload.sources.dictionary import Dictionary
-from starload.sources.extract import BATCH_DATE, batch_date_of, dated_batch
+from starload.sources.extract import BATCH_DATE, dated_batch
 
 QUARANTINE_TABLE = "fire_incidents_quarantine"
+CURRENT_TABLE = "current_fire_incidents"
 
 # Fact keys are (days since 1970-01-01 of the batch) * 2**ROW_BITS + row number
 # within the load: unique across batches with no lookup of earlier keys, later
@@ -132,6 +133,11 @@ class Warehouse:
     def quarantine(self) -> str:
         return self.table_name(LANDING_LAYER, QUARANTINE_TABLE)
 
+    @property
+    def current(self) -> str:
+        """Typed rows as landing stores them, one current row per exposure ID."""
+        return self.table_name(LANDING_LAYER, CURRENT_TABLE)
+
     def dim(self, spec: DimensionSpec) -> str:
         return self.table_name(BUSINESS_LAYER, spec.table)
 
@@ -197,6 +203,7 @@ class Warehouse:
         self._create_database(LANDING_LAYER)
         self._create_table(self.landing, self.landing_schema(), partitioned=True)
         self._create_table(self.quarantine, self.quarantine_schema(), partitioned=True)
+        self._create_table(self.current, self.landing_schema(), partitioned=False)
         self.create_business()
         return self
 
@@ -452,6 +459,30 @@ class Warehouse:
         self.load_dimensions(landed)
         self.load_fact(batch)
 
+    def merge_current(self, batch_rows: DataFrame) -> None:
+        """Upsert typed rows (source names and ``batch_date``) into the current table by ID.
+
+        The newest ``data_as_of`` wins, then the later batch; merging a batch
+        again changes nothing, and merging batches one by one equals merging
+        them all at once. The merged table is cut from its lineage with a
+        checkpoint in the shared folder before it replaces the table it was
+        read from. Each merge rewrites the current table, so on large inputs
+        merge many days at once (the rule is associative).
+        """
+        from starload.model import ID_FIELD, VERSION_FIELD
+        from starload.operators.current import merge_current
+
+        existing = self.spark.table(self.current)
+        rows = conform_to_table(batch_rows, self.landing_schema())
+        merged = merge_current(existing, rows, ID_FIELD, VERSION_FIELD, BATCH_DATE).checkpoint(eager=True)
+        view = f"_starload_current_{uuid.uuid4().hex}"
+        session = batch_rows.sparkSession
+        conform_to_table(merged, self.landing_schema()).createOrReplaceTempView(view)
+        try:
+            session.sql(f"INSERT OVERWRITE TABLE {self.current} SELECT * FROM {_q(view)}")
+        finally:
+            session.catalog.dropTempView(view)
+
     def rollback(self, batch: dt.date) -> None:
         """Remove one batch from landing and fact; dimensions keep every member and key."""
         for table in (self.landing, self.fact, self.quarantine):

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.names import normalize_names
 from starload.model import ID_FIELD, VERSION_FIELD
 from starload.operators.current import latest_per_key
 from starload.operators.typing import type_fields

@@ -132,3 +132,18 @@ def test_schemas(spark, setting):
     assert fact == ["_table_id", "id", "incident_date_id", "battalion_id", "supervisor_district_id", "neighborhood_district_id", "estimated_property_loss", "point_location", "data_as_of", "batch_date"]
     assert [f.name for f in wh.landing_schema().fields][-1] == "batch_date"
     assert wh.landing_schema()["point"].dataType.simpleString() == "struct<x:double,y:double>"
+
+
+def test_current_table_merges_one_by_one_like_all_at_once(spark, setting):
+    from starload.model import ID_FIELD, VERSION_FIELD
+    from starload.operators.current import latest_per_key
+    from starload.operators.typing import type_fields
+    from starload.sources.extract import batch_date_of
+
+    wh, extract = setting
+    typed = type_fields(extract, wh.dictionary).withColumn("batch_date", batch_date_of(F.col("extract_date")))
+    for day in ["20240102", "20240101", "20240102"]:
+        wh.merge_current(typed.where(F.col("extract_date") == day).drop("extract_date"))
+    at_once = latest_per_key(typed.drop("extract_date"), ID_FIELD, VERSION_FIELD, "batch_date")
+    assert sorted(map(tuple, spark.table(wh.current).collect())) == sorted(map(tuple, at_once.collect()))
+    assert spark.table(wh.current).count() == 6
