@@ -9,7 +9,8 @@
 Notes``) or a Parquet table with ``field_name`` and ``data_type``; ``--files``
 is the folder of daily ``Fire_Incidents_<yyyyMMdd>.csv`` files. The layers
 are the session catalog's databases ``landing`` and ``business`` unless
-``--landing-db`` / ``--business-db`` name others.
+``--landing-db`` / ``--business-db`` name others; ``--location`` places their
+databases in a given (shared) folder.
 """
 
 from __future__ import annotations
@@ -37,11 +38,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--date")
     parser.add_argument("--landing-db", default="landing")
     parser.add_argument("--business-db", default="business")
+    parser.add_argument("--location", help="folder that holds the layers' databases (the catalog default when absent)")
     parser.add_argument("--lenient-points", action="store_true")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"starload-{args.command}").getOrCreate()
-    wh = Warehouse(spark, _dictionary(spark, args.dictionary), databases={"landing": args.landing_db, "business": args.business_db})
+    wh = Warehouse(
+        spark,
+        _dictionary(spark, args.dictionary),
+        location=args.location,
+        databases={"landing": args.landing_db, "business": args.business_db},
+    )
     if args.command == "setup":
         wh.setup()
     elif args.command == "load":

@@ -185,32 +185,88 @@ class Warehouse:
         where = f" LOCATION '{self.location}/{layer}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
 
-    def _create_table(self, name: str, schema: StructType, partitioned: bool) -> None:
+    def _folder_of(self, layer: str, table: str) -> str:
+        """Where the catalog keeps a managed table of this layer."""
+        rows = self.spark.sql(f"DESCRIBE DATABASE {_q(self.databases[layer])}").collect()
+        location = next(r[1] for r in rows if r[0].lower() in ("location", "database location"))
+        return f"{location.rstrip('/')}/{table.lower()}"
+
+    def _holds_data(self, folder: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def _create_table(self, layer: str, table: str, schema: StructType, partitioned: bool) -> None:
+        """Create a table, or attach it to its folder when the data outlived the catalog.
+
+        A catalog that does not persist (Spark's in-memory one) forgets tables
+        between sessions while their folders stay; the next session then
+        registers the table over the existing folder and recovers its batch
+        partitions, so a daily load in a new process sees earlier batches.
+        """
+        name = self.table_name(layer, table)
+        if self.spark.catalog.tableExists(f"{self.databases[layer]}.{table}"):
+            return
         part = f" PARTITIONED BY ({_q(BATCH_DATE)})" if partitioned else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}")
+        folder = self._folder_of(layer, table)
+        if self._holds_data(folder):
+            self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{part} LOCATION '{folder}'")
+            if partitioned:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{part}")
 
     def create_business(self) -> None:
         self._create_database(BUSINESS_LAYER)
         for d in self.dimensions:
-            self._create_table(self.dim(d), self.dimension_schema(d), partitioned=False)
-        self._create_table(self.fact, self.fact_schema(), partitioned=True)
+            self._create_table(BUSINESS_LAYER, d.table, self.dimension_schema(d), partitioned=False)
+        self._create_table(BUSINESS_LAYER, FACT_TABLE, self.fact_schema(), partitioned=True)
+
+    def _drop_layer(self, layer: str) -> None:
+        """Drop a layer with its data.
+
+        Tables attached over existing folders are external to the catalog, so
+        dropping them would keep their files; they are first emptied with an
+        overwrite that selects no rows (Spark then removes every file and
+        partition of the table).
+        """
+        db = self.databases[layer]
+        if not self.spark.catalog.databaseExists(db):
+            return
+        for t in self.spark.catalog.listTables(db):
+            if t.tableType == "EXTERNAL":
+                name = f"{_q(db)}.{_q(t.name)}"
+                empty = self.spark.createDataFrame([], self.spark.table(name).schema)
+                view = f"_starload_empty_{uuid.uuid4().hex}"
+                empty.createOrReplaceTempView(view)
+                mode_key = "spark.sql.sources.partitionOverwriteMode"
+                mode = self.spark.conf.get(mode_key)
+                # Static mode: an overwrite with no partition values removes every partition.
+                self.spark.conf.set(mode_key, "STATIC")
+                try:
+                    self.spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT * FROM {_q(view)}")
+                finally:
+                    self.spark.conf.set(mode_key, mode)
+                    self.spark.catalog.dropTempView(view)
+        self.spark.sql(f"DROP DATABASE IF EXISTS {_q(db)} CASCADE")
 
     def drop_business(self) -> None:
-        self.spark.sql(f"DROP DATABASE IF EXISTS {_q(self.databases[BUSINESS_LAYER])} CASCADE")
+        self._drop_layer(BUSINESS_LAYER)
 
     def create_tables(self) -> "Warehouse":
         """Create whichever layers and tables do not exist yet; existing data stays."""
         self._create_database(LANDING_LAYER)
-        self._create_table(self.landing, self.landing_schema(), partitioned=True)
-        self._create_table(self.quarantine, self.quarantine_schema(), partitioned=True)
-        self._create_table(self.current, self.landing_schema(), partitioned=False)
+        self._create_table(LANDING_LAYER, LANDING_TABLE, self.landing_schema(), partitioned=True)
+        self._create_table(LANDING_LAYER, QUARANTINE_TABLE, self.quarantine_schema(), partitioned=True)
+        self._create_table(LANDING_LAYER, CURRENT_TABLE, self.landing_schema(), partitioned=False)
         self.create_business()
         return self
 
     def setup(self) -> "Warehouse":
         """Drop both layers with their data and create the six empty tables."""
         for layer in (LANDING_LAYER, BUSINESS_LAYER):
-            self.spark.sql(f"DROP DATABASE IF EXISTS {_q(self.databases[layer])} CASCADE")
+            self._drop_layer(layer)
         return self.create_tables()
 
     def table_columns(self) -> DataFrame:

@@ -66,7 +66,7 @@ def test_daily_file_through_the_command_line(spark, tmp_path):
     # Made-up daily file: two exposures, one without a battalion.
     _write(os.path.join(tmp_path, "files", "Fire_Incidents_20241029.csv"), "ID,Incident Date,Battalion,Supervisor District,neighborhood_district,point",
            ["171188700,2017/10/09,B04,5,Tenderloin,POINT (-122.414792 37.785999)", "171188701,2017/10/09,,5,Tenderloin,"])
-    dbs = ["--landing-db", "cli_landing", "--business-db", "cli_business"]
+    dbs = ["--landing-db", "cli_landing", "--business-db", "cli_business", "--location", os.path.join(tmp_path, "warehouse")]
     main(["setup", "--dictionary", dict_path, *dbs])
     main(["load", "--dictionary", dict_path, "--files", os.path.join(tmp_path, "files"), "--date", "20241029", *dbs])
     main(["load", "--dictionary", dict_path, "--files", os.path.join(tmp_path, "files"), "--date", "20241029", *dbs])
@@ -75,3 +75,40 @@ def test_daily_file_through_the_command_line(spark, tmp_path):
     assert spark.table("cli_business.dim_battalions").collect()[0].battalion == "B04"
     point = spark.table("cli_landing.fire_incidents").orderBy("ID").first().point
     assert (point.x, point.y) == (-122.414792, 37.785999)
+
+
+def test_each_day_in_its_own_process(spark, tmp_path):
+    import subprocess
+    import sys
+
+    from starload.plans.warehouse import Warehouse
+    from starload.sources.dictionary import dictionary_from_csv
+
+    dict_path = os.path.join(tmp_path, "dictionary.csv")
+    with open(dict_path, "w") as f:
+        f.write("Field Name,Data Type,Definition,Notes\n")
+        for name, label in [("ID", "Text"), ("Incident Date", "Date"), ("Battalion", "Text"),
+                            ("Supervisor District", "Text"), ("neighborhood_district", "Text")]:
+            f.write(f"{name},{label},,\n")
+    files = os.path.join(tmp_path, "files")
+    # Made-up daily files.
+    _write(os.path.join(files, "Fire_Incidents_20241101.csv"), "ID,Incident Date,Battalion,Supervisor District,neighborhood_district",
+           ["1,2024/10/01,B01,1,North", "2,2024/10/01,B02,1,North"])
+    _write(os.path.join(files, "Fire_Incidents_20241102.csv"), "ID,Incident Date,Battalion,Supervisor District,neighborhood_district",
+           ["3,2024/10/02,B01,2,South"])
+    location = os.path.join(tmp_path, "warehouse")
+    common = ["--dictionary", dict_path, "--location", location, "--landing-db", "proc_landing", "--business-db", "proc_business"]
+    env = {**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] pyspark-shell"}
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for args in (["setup"], ["load", "--files", files, "--date", "20241101"], ["load", "--files", files, "--date", "20241102"]):
+        subprocess.run([sys.executable, "-m", "starload", *args, *common], check=True, cwd=repo, env=env,
+                       stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL, timeout=600)
+    d = read_dictionary(dictionary_from_csv(spark, dict_path))
+    wh = Warehouse(spark, d, location=location, databases={"landing": "proc_landing", "business": "proc_business"})
+    wh.create_tables()
+    counts = {str(r.batch_date): (r.landing_rows, r.fact_rows) for r in wh.batch_counts().collect()}
+    assert counts == {"2024-11-01": (2, 2), "2024-11-02": (1, 1)}
+    assert sorted((r.battalion, r._table_id) for r in spark.table(wh.dim(wh.dimensions[1])).collect())[0][0] == "B01"
+    assert spark.table(wh.dim(wh.dimensions[1])).count() == 2
+    wh.setup()
+    assert wh.table_sizes().where("rows > 0").count() == 0
