@@ -112,3 +112,20 @@ def test_each_day_in_its_own_process(spark, tmp_path):
     assert spark.table(wh.dim(wh.dimensions[1])).count() == 2
     wh.setup()
     assert wh.table_sizes().where("rows > 0").count() == 0
+
+
+def test_daily_file_helpers(spark, tmp_path):
+    from starload.sources.extract import daily_file_path, read_csv_untyped, read_daily_csv, read_typed_csv
+
+    folder = os.path.join(tmp_path, "daily")
+    path = daily_file_path(folder, "20241029")
+    assert path.endswith("/Fire_Incidents_20241029.csv")
+    fields = [("ID", "Text"), ("Incident Date", "Date"), ("Suppression Units", "Integer")]
+    d = read_dictionary(spark.createDataFrame(fields, "field_name string, data_type string"))
+    # Made-up lines, the second with values that do not parse.
+    _write(path, "ID,Incident Date,Suppression Units", ["1,2017/10/09,3", "2,2017-10-09, 3"])
+    typed = read_typed_csv(spark, path, d).orderBy("ID").collect()
+    assert [(r["Incident Date"] is None, r["Suppression Units"]) for r in typed] == [(False, 3), (True, None)]
+    day = read_daily_csv(spark, folder, "20241029", d)
+    assert day.columns[0] == "extract_date" and day.where("extract_date = '20241029'").count() == 2
+    assert read_csv_untyped(spark, path).columns == ["ID", "Incident Date", "Suppression Units"]
