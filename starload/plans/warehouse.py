@@ -77,6 +77,24 @@ def shared_location(spark: SparkSession) -> str | None:
     return opt.get() if opt.isDefined() else None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``checkpoint()`` writes to, as the session names it.
+
+    Uses ``spark.checkpoint.dir`` (or a folder already set on the context);
+    only when the session names none does it fall back to ``_checkpoints``
+    inside the catalog's warehouse location, which a cluster keeps on shared
+    storage.
+    """
+    ctx = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if ctx.isDefined():
+        return ctx.get()
+    folder = shared_location(spark)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 class Warehouse:
     """Landing and business layers for one dictionary and star configuration.
 
@@ -94,6 +112,7 @@ class Warehouse:
         dimensions: Sequence[DimensionSpec] = INCIDENT_DIMENSIONS,
     ):
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.dictionary = dictionary
         self.location = location.rstrip("/") if location else None
         self.databases = {LANDING_LAYER: LANDING_LAYER, BUSINESS_LAYER: BUSINESS_LAYER, **(databases or {})}
