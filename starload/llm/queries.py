@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import exact_dedup, jaccard_join, quality, sharding
+from starload.llm import exact_dedup, jaccard_join, packing, quality, sharding, toxicity
 from starload.llm.storage import read_table
 from starload.plans.warehouse import ensure_checkpoint_dir
 
@@ -37,3 +38,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge(read_table(spark, folder, "documents"), measures=measures)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", *measures, failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"), "rejected_by")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer, capacity=2048)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out from training."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(documents, labels.where(~held_out))
+    scored = toxicity.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
