@@ -38,6 +38,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = edges.select("b", "b").distinct()
+            return edges.union(roots).toDF("node", "component")
         before = state
         edges = saved(_small_star(_large_star(edges)))

@@ -31,6 +31,8 @@ from starload.llm.words import mix, shingle_hashes, word_hashes
 # Slots of the frequency sketch that orders shingles; its size does not grow with the data.
 FREQUENCY_SLOTS = 1 << 20
 PARITY_BITS = 512
+# Up to this many ids are broadcast to find their texts; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _sets(text: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -48,10 +50,11 @@ def _frequencies(documents: DataFrame, text: str, width: int) -> np.ndarray:
     """How many documents hold a shingle of each slot, over all documents."""
 
     def count(batches):
-        total = np.zeros(FREQUENCY_SLOTS, np.uint32)
+        total = np.zeros(FREQUENCY_SLOTS, np.int64)
         for batch in batches:
-            for s in _sets(batch.column(0), width):
-                np.add.at(total, _slots(s), 1)
+            slots = [_slots(s) for s in _sets(batch.column(0), width)]
+            total += np.bincount(np.concatenate([np.empty(0, np.int64), *slots]), minlength=FREQUENCY_SLOTS)
+        total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     counts = documents.select(text).mapInArrow(count, "counts binary")
@@ -86,63 +89,75 @@ def _profiles(documents: DataFrame, id: str, text: str, width: int, percent: int
 
 
 def _shared_prefixes(sets: DataFrame) -> DataFrame:
-    """Prefix shingles that more than one set holds, with what the filters need of the set."""
-    entries = sets.select("key", F.posexplode("prefix").alias("place", "shingle"))
+    """Prefix shingles that more than one set holds: ``shingle``, ``set``, its ``size`` and the shingle's ``place`` in it."""
+    entries = sets.select("set", "size", F.posexplode("prefix").alias("place", "shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    kept = entries.join(shared, "shingle")
-    # A set whose rare shingles are nearly all shared is typical of its group: it has few changes of its own.
-    typical = kept.groupBy("key").agg(F.count("*").alias("common"))
-    own = sets.select("key", "size", "parity", F.size("prefix").alias("length")).join(typical, "key")
-    own = own.select("key", "size", "parity", (F.col("length") - F.col("common")).alias("changes"))
-    return saved(kept.join(own, "key"))
+    return saved(entries.join(shared, "shingle"))
+
+
+def _least_common(percent: int) -> F.Column:
+    """The least intersection that two sets of the sizes of ``x`` and ``y`` need."""
+    return F.ceil((F.col("x.size") + F.col("y.size")) * percent / F.lit(100 + percent) - 1e-9)
 
 
-def _may_link(percent: int) -> F.Column:
-    """Whether entries ``x`` and ``y`` of one shingle pass the length, position and parity filters."""
-    sizes = F.col("x.size") + F.col("y.size")
-    # The least intersection two sets of these sizes need.
-    need = F.ceil(sizes * percent / F.lit(100 + percent) - 1e-9)
+def _sizes_fit(percent: int) -> F.Column:
+    """Whether entries ``x`` and ``y`` of one shingle pass the length and position filters."""
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    differ = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     length = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
-    return length & (left >= need) & (differ <= sizes - 2 * need)
+    return length & (left >= _least_common(percent))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets link."""
-    both = pairs.join(sets.toDF("b", "sb"), "b").join(sets.toDF("a", "sa"), "a")
-    both = both.withColumn("common", F.size(F.array_intersect("sa", "sb")))
-    union = F.size("sa") + F.size("sb") - F.col("common")
-    return both.where(F.col("common") * 100 >= union * percent).select("a", "b")
+def _parities_fit(percent: int) -> F.Column:
+    """Whether the parity sketches of ``x`` and ``y`` leave room for enough common shingles."""
+    differ = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return differ <= F.col("x.size") + F.col("y.size") - 2 * _least_common(percent)
 
 
-def _links(documents: DataFrame, rows: DataFrame, id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Component of every distinct set that links with another one."""
-    distinct = rows.where("size > 0").groupBy("key").agg(*(F.first(c).alias(c) for c in ("size", "parity", "prefix")))
-    entries = _shared_prefixes(distinct)
+def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id: str, text: str, width: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets link. Only the texts of these pairs are read again."""
 
     def whole(batches):
         for batch in batches:
-            sets = list(_sets(batch.column(0), width))
-            keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["key", "shingles"]
-            )
+            found = list(_sets(batch.column(2), width))
+            same = [xxhash.xxh3_128_digest(s.tobytes()) == k.as_py() for s, k in zip(found, batch.column(1))]
+            out = pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], names=["set", "shingles"])
+            yield out.filter(pa.array(same, pa.bool_()))
 
-    one_each = rows.join(entries.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias(id)).select(id)
-    texts = documents.select(id, text).join(one_each.distinct(), id, "left_semi").select(text)
-    sets = saved(texts.mapInArrow(whole, "key binary, shingles array<long>").dropDuplicates(["key"]))
+    pairs = saved(pairs)
+    wanted = saved(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select(F.col("one").alias(id), "key", "set"))
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    shingles = saved(documents.select(id, F.col(text).alias("text")).join(wanted, id).select("set", "key", "text").mapInArrow(whole, "set long, shingles array<long>"))
+    both = pairs.join(shingles.toDF("b", "sb"), "b").join(shingles.toDF("a", "sa"), "a")
+    both = both.select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"), F.size(F.array_intersect("sa", "sb")).alias("common"))
+    return saved(both.where((100 + percent) * F.col("common") >= (F.col("na") + F.col("nb")) * percent).select("a", "b"))
 
-    centre = entries.groupBy("shingle").agg(F.min(F.struct("changes", "key", "size", "place", "parity")).alias("c")).select("shingle", "c.*")
-    near = entries.alias("y").join(centre.alias("x"), "shingle").where((F.col("x.key") != F.col("y.key")) & _may_link(percent))
-    first = saved(_verified(near.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct(), sets, percent))
 
-    named = components(first)
-    entries = entries.join(named.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    apart = (F.col("x.key") < F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-    rest = entries.alias("x").join(entries.alias("y"), "shingle").where(apart & _may_link(percent))
-    second = _verified(rest.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct(), sets, percent)
-    return components(first.union(second))
+def _links(documents: DataFrame, rows: DataFrame, id: str, text: str, width: int, percent: int) -> DataFrame:
+    """Key and component of every distinct set that links with another one."""
+    distinct = rows.where("size > 0 and id is not null").groupBy("key").agg(F.min("id").alias("one"), *(F.first(c).alias(c) for c in ("size", "parity", "prefix")))
+    sets = saved(distinct.withColumn("set", F.monotonically_increasing_id()))
+    entries = _shared_prefixes(sets)
+    sketches = sets.select("set", "size", "parity")
+    check = (documents, id, text, width, percent)
+
+    # A set whose rare shingles are nearly all shared is typical of its group: it has few changes of its own.
+    typical = entries.groupBy("set").agg(F.count("*").alias("common")).join(sets, "set").select("set", (F.size("prefix") - F.col("common")).alias("changes"))
+    centre = entries.join(typical, "set").groupBy("shingle").agg(F.min(F.struct("changes", "set", "size", "place")).alias("c")).select("shingle", "c.*")
+    near = entries.alias("y").join(centre.alias("x"), "shingle").where((F.col("x.set") != F.col("y.set")) & _sizes_fit(percent))
+    near = near.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+    near = near.join(sketches.alias("x"), F.col("a") == F.col("x.set")).join(sketches.alias("y"), F.col("b") == F.col("y.set")).where(_parities_fit(percent))
+    first = _verified(near.select("a", "b"), sets, *check)
+
+    named = components(first).withColumnRenamed("node", "set")
+    rest = entries.join(named, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    mixed = rest.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle")
+    rest = rest.join(mixed, "shingle").join(sketches.drop("size"), "set")
+    apart = (F.col("x.set") < F.col("y.set")) & (F.col("x.component") != F.col("y.component"))
+    pairs = rest.alias("x").join(rest.alias("y"), "shingle").where(apart & _sizes_fit(percent) & _parities_fit(percent))
+    second = _verified(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, *check)
+    found = components(first.union(second)).withColumnRenamed("node", "set")
+    return found.join(sets.select("set", "key"), "set").select("key", "component")
 
 
 def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -156,8 +171,10 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     own and makes no links for others. Other columns are ignored.
     """
     rows = saved(_profiles(documents, id, text, width, percent))
-    found = _links(documents, rows, id, text, width, percent).withColumnRenamed("node", "key")
-    rows = rows.select("id", "size", "key").join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    found = _links(documents, rows, id, text, width, percent)
+    # A set without links is a component of its own, named by its key.
+    name = F.coalesce(F.col("component").cast("string").cast("binary"), "key")
+    rows = rows.select("id", "size", "key").join(found, "key", "left").withColumn("component", name)
     least = rows.groupBy("component").agg(F.min("id").alias("least"))
     return rows.join(least, "component", "left").select(
         F.col("id").alias(id), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id")

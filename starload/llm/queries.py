@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import exact_dedup, jaccard_join, packing, quality, sharding, toxicity
+from starload.llm import exact_dedup, jaccard_join, packing, pii, quality, sharding, toxicity
 from starload.llm.storage import read_table
 from starload.plans.warehouse import ensure_checkpoint_dir
 
@@ -53,3 +53,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents, labels.where(~held_out))
     scored = toxicity.score(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the exact patterns' spans, and all spans."""
+    documents = read_table(spark, folder, "documents")
+    found = pii.personal_data(documents, pii.fit(documents))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    exact = F.filter("spans", lambda s: s["exact"])
+    count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ["email", "ip", "card", "phone"]), F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
