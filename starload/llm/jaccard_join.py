@@ -30,7 +30,7 @@ from starload.llm.words import mix, shingle_hashes, word_hashes
 
 # Slots of the frequency sketch that orders shingles; its size does not grow with the data.
 FREQUENCY_SLOTS = 1 << 20
-PARITY_BITS = 512
+PARITY_BITS = 256
 # Up to this many ids are broadcast to find their texts; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -109,7 +109,7 @@ def _sizes_fit(percent: int) -> F.Column:
 
 def _parities_fit(percent: int) -> F.Column:
     """Whether the parity sketches of ``x`` and ``y`` leave room for enough common shingles."""
-    differ = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"x.parity{i}").bitwiseXOR(F.col(f"y.parity{i}"))) for i in range(PARITY_BITS // 64)), F.lit(0))
     return differ <= F.col("x.size") + F.col("y.size") - 2 * _least_common(percent)
 
 
@@ -135,14 +135,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id: str,
 
 def _links(documents: DataFrame, rows: DataFrame, id: str, text: str, width: int, percent: int) -> DataFrame:
     """Key and component of every distinct set that links with another one."""
-    distinct = rows.where("size > 0 and id is not null").groupBy("key").agg(F.min("id").alias("one"), *(F.first(c).alias(c) for c in ("size", "parity", "prefix")))
-    sets = saved(distinct.withColumn("set", F.monotonically_increasing_id()))
-    entries = _shared_prefixes(sets)
-    sketches = sets.select("set", "size", "parity")
+    known = rows.where("size > 0 and id is not null").groupBy("key")
+    entries = _shared_prefixes(known.agg(F.min("row").alias("set"), F.first("size").alias("size"), F.first("prefix").alias("prefix")))
+    parities = [F.first(F.col("parity")[i]).alias(f"parity{i}") for i in range(PARITY_BITS // 64)]
+    sets = saved(known.agg(F.min("row").alias("set"), F.min("id").alias("one"), F.first("size").alias("size"), F.first(F.size("prefix")).alias("length"), *parities))
+    sketches = sets.drop("key", "one", "length")
     check = (documents, id, text, width, percent)
 
     # A set whose rare shingles are nearly all shared is typical of its group: it has few changes of its own.
-    typical = entries.groupBy("set").agg(F.count("*").alias("common")).join(sets, "set").select("set", (F.size("prefix") - F.col("common")).alias("changes"))
+    typical = entries.groupBy("set").agg(F.count("*").alias("common")).join(sets, "set").select("set", (F.col("length") - F.col("common")).alias("changes"))
     centre = entries.join(typical, "set").groupBy("shingle").agg(F.min(F.struct("changes", "set", "size", "place")).alias("c")).select("shingle", "c.*")
     near = entries.alias("y").join(centre.alias("x"), "shingle").where((F.col("x.set") != F.col("y.set")) & _sizes_fit(percent))
     near = near.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
@@ -170,7 +171,7 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     and are then each reported; a row without an id has no component of its
     own and makes no links for others. Other columns are ignored.
     """
-    rows = saved(_profiles(documents, id, text, width, percent))
+    rows = saved(_profiles(documents, id, text, width, percent).withColumn("row", F.monotonically_increasing_id()))
     found = _links(documents, rows, id, text, width, percent)
     # A set without links is a component of its own, named by its key.
     name = F.coalesce(F.col("component").cast("string").cast("binary"), "key")

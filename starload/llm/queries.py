@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import exact_dedup, jaccard_join, packing, pii, quality, sharding, toxicity
-from starload.llm.storage import read_table
+from starload.llm import exact_dedup, jaccard_join, packing, pii, quality, sharding, toxicity, warc
+from starload.llm.storage import read_table, saved
 from starload.plans.warehouse import ensure_checkpoint_dir
 
 
@@ -66,3 +66,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     exact = F.filter("spans", lambda s: s["exact"])
     count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, ["email", "ip", "card", "phone"]), F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and describe each page's record."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    page = lambda name: F.regexp_extract(F.col("headers")[name], "([0-9-]+)>$", 1).try_cast("long")
+    records = saved(
+        warc.read_archives(spark, path).select(
+            page("warc-record-id").alias("page_id"), F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest"),
+            F.col("headers")["warc-type"].alias("record_type"), page("warc-refers-to").alias("refers_to"),
+        )
+    )
+    # A revisit's payload is that of the response it refers to.
+    full = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.first("bytes").alias("full_bytes"), F.first("digest").alias("full_digest"))
+    return records.join(full, "refers_to", "left").select(
+        "page_id", F.coalesce("full_bytes", "bytes").alias("payload_bytes"), F.coalesce("full_digest", "digest").alias("payload_digest"), "record_type", "refers_to"
+    )
