@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import exact_dedup, jaccard_join, packing, pii, quality, sharding, toxicity, warc
+from starload.llm import exact_dedup, jaccard_join, lm_score, packing, pieces, pii, quality, sharding, toxicity, warc
 from starload.llm.storage import read_table, saved
 from starload.plans.warehouse import ensure_checkpoint_dir
 
@@ -84,3 +84,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.join(full, "refers_to", "left").select(
         "page_id", F.coalesce("full_bytes", "bytes").alias("payload_bytes"), F.coalesce("full_digest", "digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces, and whether decoding them gives the text back."""
+    documents = read_table(spark, folder, "documents")
+    model = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode_documents(documents, model, text="text")
+    # Decoded beside the ids, so that nothing has to be joined.
+    both = encoded.select(F.struct("doc_id", "ids").alias("row"), "ids")
+    decoded = pieces.decode_documents(both, model, id="row")
+    return decoded.select("row.doc_id", F.size("row.ids").cast("long").alias("n_pieces"), F.col("row.ids").alias("ids"), F.crc32("text").alias("text_crc32"))
+
+
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark passages rather than the corpus."""
+    return lm_score.score(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
