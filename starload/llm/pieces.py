@@ -49,7 +49,7 @@ def load(path: str) -> PieceModel:
 
 
 class Encoder(dict):
-    """Ids of each chunk of text, found when first asked for."""
+    """The ids (as 32-bit numbers) of each chunk of text, found when first asked for."""
 
     def __init__(self, model: PieceModel):
         super().__init__()
@@ -61,7 +61,7 @@ class Encoder(dict):
         self.automaton.make_automaton()
         self.unknown_score = min(s for s, u in zip(model.scores, model.usable) if u) - UNKNOWN_PENALTY
 
-    def __missing__(self, chunk: str) -> list[int]:
+    def __missing__(self, chunk: str) -> bytes:
         size = len(chunk)
         best, back = [0.0] + [-np.inf] * size, [(0, -1)] * (size + 1)
         reached = 0
@@ -88,13 +88,14 @@ class Encoder(dict):
             else:
                 ids += [self.model.bytes.get(b, self.model.unknown) for b in reversed(chunk[start:size].encode())] if self.model.bytes else [self.model.unknown]
             size = start
-        self[chunk] = ids[::-1]
+        self[chunk] = np.array(ids[::-1], np.int32).tobytes()
         return self[chunk]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if len(self) > KEPT_CHUNKS:
             self.clear()
-        return [i for c in _CHUNK.findall(SPACE + text.replace(" ", SPACE)) for i in self[c]] if text else []
+        chunks = _CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self.__getitem__, chunks)), np.int32)
 
 
 def _spelled(model: PieceModel) -> list[bytes]:
@@ -123,7 +124,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, id: str = "doc_id"
     def run(batches):
         encoder = _encoder(key, shared.value)
         for batch in batches:
-            ids = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in batch.column(1)]
+            ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
 
     kind = documents.schema[id].dataType.simpleString()

@@ -33,7 +33,7 @@ def assign_slots(slots: DataFrame, shards: int, current: DataFrame | None = None
     else:
         placed = slots.join(current, "virtual_slot", "left")
     share = F.sum("bytes").over(Window.partitionBy()) / shards
-    so_far = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot"))
+    so_far = F.sum("bytes").over(Window.partitionBy("shard").orderBy("virtual_slot"))
     stays = F.col("shard").isNotNull() & (F.col("shard") < shards) & (so_far <= share)
     placed = placed.select("virtual_slot", "bytes", "version", F.when(stays, F.col("shard")).alias("shard"))
 
