@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 INTEGER_FORM = r"^-?[0-9]+\z"
 DECIMAL_FORM = r"^-?[0-9]+(\.[0-9]+)?\z"
 DATE_FORM = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
-TIMESTAMP_FORM = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)\z"
+TIMESTAMP_FORM = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 
 # Date pattern of the extract, used once the form is known to match.
 DATE_PATTERN = "yyyy/MM/dd"
@@ -52,24 +52,7 @@ def parse_timestamp(c: Column | str) -> Column:
     or daylight-saving gap can move it.
     """
     c = _col(c)
-    hour12 = F.substring(c, 12, 2).cast("int")
-    minute = F.substring(c, 15, 2).cast("int")
-    second = F.substring(c, 18, 2).cast("int")
-    hour24 = F.when(F.substring(c, 21, 2) == "PM", hour12 % 12 + 12).otherwise(hour12 % 12)
-    valid = (
-        c.rlike(TIMESTAMP_FORM)
-        & hour12.between(1, 12)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-    )
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(
-            F.substring(c, 1, 4).cast("int"),
-            F.substring(c, 6, 2).cast("int"),
-            F.substring(c, 9, 2).cast("int"),
-            hour24,
-            minute,
-            second,
-        ),
-    )
+    # try_cast even behind the form's guard: Spark may evaluate the hour of any text.
+    hour = F.substring(c, 12, 2).try_cast("int") % 12 + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
+    iso = F.concat(F.translate(F.substring(c, 1, 10), "/", "-"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"), F.substring(c, 14, 6))
+    return F.when(c.rlike(TIMESTAMP_FORM), iso.try_cast("timestamp_ntz"))

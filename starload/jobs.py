@@ -39,8 +39,12 @@ ADDRESSES_LG_K = 14
 
 
 def _approx_distinct(col: str, lg_k: int) -> F.Column:
-    """Distinct non-NULL values by a mergeable HLL sketch (partial per partition, merged once)."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
+    """Distinct non-NULL values by a mergeable HLL sketch (partial per partition, merged once).
+
+    The sketch skips empty strings, so each value goes in with a mark before it.
+    """
+    marked = F.concat(F.lit("="), F.col(col).cast("string"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)), F.lit(0)).cast("long")
 
 
 # Reports over current rows -------------------------------------------------
@@ -246,14 +250,14 @@ def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_members(spark: SparkSession, folder: str, field: str = "battalion") -> DataFrame:
-    """Distinct non-NULL typed values of one extract column (exact text) and their rows."""
-    d = tables.load_dictionary(spark, folder)
-    raw_names = tables.raw_field_names(spark, folder)
-    f = d.fields[raw_names.index(field)]
-    bound = tables.extract_fields(spark, folder, d)
-    member = typed_value(F.col(f"`{f.name}`"), f).cast("string")
+    """Distinct non-NULL values of any extract column, by exact text, and their rows.
+
+    Only ``incident_date``, a dimension of real days, is parsed first.
+    """
+    text = F.col(f"`{field}`")
+    member = parse_date(text) if field == "incident_date" else text
     return (
-        bound.select(member.alias("member"))
+        tables.raw_extract(spark, folder).select(member.cast("string").alias("member"))
         .where(F.col("member").isNotNull())
         .groupBy("member")
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -209,11 +209,8 @@ def station_area_workload(current: DataFrame) -> DataFrame:
         & F.col("close_dttm").isNotNull()
         & (F.col("close_dttm") >= F.col("alarm_dttm"))
     )
-    units = (
-        F.coalesce(F.col("suppression_units"), F.lit(0))
-        + F.coalesce(F.col("ems_units"), F.lit(0))
-        + F.coalesce(F.col("other_units"), F.lit(0))
-    ).cast("double")
+    # Added as doubles, so that large counts cannot overflow.
+    units = sum((F.coalesce(F.col(f"{kind}_units").cast("double"), F.lit(0.0)) for kind in ("suppression", "ems", "other")), F.lit(0.0))
     hours = _seconds_between("alarm_dttm", "close_dttm") / F.lit(3600.0)
     return current.groupBy("station_area").agg(
         F.count(F.lit(1)).alias("exposures"),

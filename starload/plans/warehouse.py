@@ -46,8 +46,8 @@ CURRENT_TABLE = "current_fire_incidents"
 # Fact keys are (days since 1970-01-01 of the batch) * 2**ROW_BITS + row number
 # within the load: unique across batches with no lookup of earlier keys, later
 # batches above earlier ones, and the same keys again when a batch is reloaded.
-# A batch may hold up to 2**40 (about 1.1e12) rows.
-ROW_BITS = 40
+# A batch may hold up to 2**46 (about 7e13) rows.
+ROW_BITS = 46
 
 
 def fact_key_start(batch_date: Column) -> Column:

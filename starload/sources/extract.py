@@ -53,7 +53,9 @@ def field_columns(raw: DataFrame, dictionary: Dictionary, keep: tuple[str, ...]
     """The raw table's column for each dictionary field, in dictionary order.
 
     Columns are matched by their derived names when every field has one;
-    otherwise the table is taken to hold the fields in dictionary order.
+    where none has, the table is taken to hold the fields in dictionary order.
+    A table that names only some of the fields is an error, as its order
+    cannot be told.
     """
     data_cols = [c for c in raw.columns if c not in keep]
     wanted = [table_column_name(f.name) for f in dictionary.fields]
@@ -63,6 +65,8 @@ def field_columns(raw: DataFrame, dictionary: Dictionary, keep: tuple[str, ...]
         raise ValueError(
             f"extract has {len(data_cols)} fields but the dictionary has {len(dictionary)}"
         )
+    if set(wanted) & set(data_cols):
+        raise ValueError(f"extract lacks columns for the fields {sorted(set(wanted) - set(data_cols))}")
     return data_cols
 
 

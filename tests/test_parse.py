@@ -67,3 +67,11 @@ def test_timestamp_is_zone_free(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.datetime(2024, 3, 10, 2, 30, 0)
+
+
+def test_timestamp_text_without_digits_gives_null(spark, tmp_path):
+    # Read from a file, so that Spark evaluates the parser at run time.
+    texts = ["n/a", "", "2024/06/14", "free text that is long enough", "2024/06/14 xx:05:22 PM", "2024/06/14 12:05:22 AM"]
+    spark.createDataFrame([(t,) for t in texts], "raw string").write.parquet(str(tmp_path / "raw"))
+    rows = spark.read.parquet(str(tmp_path / "raw")).select("raw", parse_timestamp("raw")).collect()
+    assert {r[0]: r[1] for r in rows} == dict.fromkeys(texts[:-1]) | {texts[-1]: dt.datetime(2024, 6, 14, 0, 5, 22)}
