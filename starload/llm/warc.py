@@ -22,10 +22,16 @@ from starload.llm.storage import saved
 MARK = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 REVISIT_BYTES = 1000
+BROADCAST_ROWS = 1_000_000
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """A saved table, broadcast where it has few enough rows; else joins with it shuffle."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write one record per page to new archives under ``path``.
 
@@ -39,7 +45,7 @@ def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str =
     rows = pages.select(F.col(id).alias("id"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("url"), body.alias("html"), F.sha1(body).alias("digest"))
     long = F.octet_length("html") >= REVISIT_BYTES
     shared = rows.where(long).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(shared, "digest", "left").withColumn("revisit", F.coalesce(long & (F.col("first") != F.col("id")), F.lit(False)))
+    rows = rows.join(_small(saved(shared)), "digest", "left").withColumn("revisit", F.coalesce(long & (F.col("first") != F.col("id")), F.lit(False)))
     block = F.when(F.col("revisit"), F.lit("")).otherwise(F.concat(F.lit(_HTTP), "html"))
     name = lambda column: F.concat(F.lit("<urn:page:"), column.cast("string"), F.lit(">"))
     headers = F.concat_ws(
@@ -135,9 +141,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     owned = placed.join(records.select("file", F.col("record").alias("at"), F.col("record"), F.col("next").alias("until")), ["file", "at"], "left")
     order = Window.partitionBy("file").orderBy("at")
     owner = [F.last(c, True).over(order).alias(c) for c in ("record", "until")]
-    owned = owned.select("file", "block", "number", "at", *owner).where("record is not null and at < until")
+    owned = owned.select("file", "block", "number", "at", *owner).withColumn("record", F.when(F.col("at") < F.col("until"), F.col("record")))
+    # Nearly all pieces are a whole record. Only those that are not need to be looked up: parts of a record, and what no record holds.
+    cut = owned.groupBy("file", "record").agg(F.count("*").alias("n")).where("n > 1 and record is not null").select("file", "record", F.lit(True).alias("cut"))
+    odd = owned.join(cut, ["file", "record"], "left").where("record is null or cut is not null")
+    odd = _small(saved(odd.select("file", "block", "number", "at", "record", F.lit(True).alias("odd"))))
     values = pieces.mapInArrow(_numbered(_PAYLOAD, lambda value, at: (value,)), "file string, block long, number long, value binary")
-    whole = values.join(owned, ["file", "block", "number"]).groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
+    values = values.join(odd, ["file", "block", "number"], "left")
+    parts = values.where("record is not null").groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
+    whole = values.where("odd is null").select(F.array(F.struct("at", "value")).alias("parts")).union(parts.select("parts"))
 
     def parse(batches):
         for batch in batches:
