@@ -12,10 +12,12 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -139,9 +141,15 @@ def decode_documents(encoded: DataFrame, model: PieceModel, id: str = "doc_id",
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        spelled = _spelled(shared.value)
+        spelled = pa.array(_spelled(shared.value), pa.large_binary())
         for batch in batches:
-            texts = [b"".join(map(spelled.__getitem__, x or ())).decode("utf-8", "replace").replace(SPACE, " ")[1:] for x in batch.column(1).to_pylist()]
+            ids = batch.column(1)
+            # The pieces' bytes lie one after the other, so a text is one stretch of them.
+            joined = spelled.take(ids.flatten())
+            starts = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False), dtype=np.int64)])
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+            data = memoryview(joined.buffers()[2] or b"")
+            texts = [str(data[a:b], "utf-8", "replace").replace(SPACE, " ")[1:] for a, b in pairwise(starts[ends].tolist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["id", "text"])
 
     kind = encoded.schema[id].dataType.simpleString()
