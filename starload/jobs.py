@@ -7,6 +7,8 @@ profiles run over every extract row as sent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, TimestampNTZType
@@ -51,16 +53,14 @@ def _approx_distinct(col: str, lg_k: int) -> F.Column:
 
 
 def current_incident_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert every extract, in date order, into a current table: one row per exposure ID.
+    """Upsert every extract into a current table, all in one merge: one row per exposure ID.
 
     The newest ``data_as_of`` wins, then the later file; the table keeps all
     typed fields of the kept row. Reports read the same rows computed in one
     pass over all extracts (:func:`tables.current_incidents`).
     """
     wh, d = _warehouse(spark, folder)
-    typed = tables.typed_rows(spark, folder, d).withColumn(EXTRACT_DATE, F.date_format(BATCH_DATE, "yyyyMMdd"))
-    for day in _extract_dates(spark, folder):
-        wh.merge_current(typed.where(F.col(EXTRACT_DATE) == day).drop(EXTRACT_DATE))
+    wh.merge_current(tables.typed_rows(spark, folder, d))
     return spark.table(wh.current).select(F.col(ID_FIELD), F.col(VERSION_FIELD), F.col(BATCH_DATE))
 
 
@@ -460,9 +460,7 @@ def battalion_summary(spark: SparkSession, folder: str, execution_date: str = DE
     spec = dimension("battalion")
     fact = spark.table(wh.fact).where(F.col(BATCH_DATE) == F.lit(_date(execution_date)))
     dim = spark.table(wh.dim(spec))
-    from starload.operators.joins import small_side
-
-    joined = fact.join(small_side(dim), fact[spec.foreign_key] == dim[TABLE_ID_COL], "left")
+    joined = fact.join(dim, fact[spec.foreign_key] == dim[TABLE_ID_COL], "left")
     return joined.groupBy(fact[spec.foreign_key].alias("battalion_id"), dim[spec.member].alias("battalion")).agg(
         F.count(F.lit(1)).alias("incident_rows"),
         F.sum("suppression_units").cast("long").alias("suppression_units"),
@@ -481,10 +479,8 @@ def dimension_lookup(spark: SparkSession, folder: str, execution_date: str = DEF
     landed = wh.landing_rows(batch)
     wh.load_dimensions(landed, [spec])
     dim = spark.table(wh.dim(spec)).select(F.col(spec.member).alias("_m"), F.col(TABLE_ID_COL).alias("battalion_id"))
-    from starload.operators.joins import small_side
-
     rows = landed.select(F.col(spec.source).alias("battalion"))
-    looked = rows.join(small_side(dim), rows["battalion"] == dim["_m"], "left")
+    looked = rows.join(dim, rows["battalion"] == dim["_m"], "left")
     return looked.groupBy("battalion", "battalion_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -533,10 +529,14 @@ def dimension_keys(spark: SparkSession, folder: str, dimension_name: str = "neig
 
 
 def _typed_extract(spark: SparkSession, folder: str, d):
-    """The whole extract typed once; each day's load filters it (the filter reaches the scan)."""
+    """The whole extract, typed once and stored by extract date, so that each load reads only its own day."""
     from starload.operators.typing import type_fields
+    from starload.plans.warehouse import ensure_checkpoint_dir
 
-    return type_fields(tables.extract_fields(spark, folder, d), d)
+    typed = type_fields(tables.extract_fields(spark, folder, d), d)
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/typed-extract-{uuid.uuid4().hex}"
+    typed.write.partitionBy(EXTRACT_DATE).parquet(path)
+    return spark.read.schema(typed.schema).parquet(path)
 
 
 def _extract_dates(spark: SparkSession, folder: str) -> list[str]:
@@ -546,11 +546,12 @@ def _extract_dates(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fact_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every file once in date order; per batch, its fact rows and key range."""
+    """Load every file once; per batch, its fact rows and key range.
+
+    Keys follow from the batch date, so all files are loaded together.
+    """
     wh, d = _warehouse(spark, folder)
-    extract = _typed_extract(spark, folder, d)
-    for day in _extract_dates(spark, folder):
-        wh.daily_load(extract, day, typed=True)
+    wh.load_batches(tables.extract_fields(spark, folder, d), _extract_dates(spark, folder))
     return spark.table(wh.fact).groupBy(BATCH_DATE).agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_distinct(TABLE_ID_COL).alias("distinct_keys"),

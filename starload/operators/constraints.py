@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import small_side
 
 
 def _q(name: str) -> Column:
@@ -68,7 +67,7 @@ def missing_references(fact: DataFrame, keys: Sequence[str], dim: DataFrame, dim
         .agg(F.count(F.lit(1)).alias("fact_rows"))
     )
     members = dim.select(*[_q(k).alias(n) for k, n in zip(dim_keys, names)]).distinct()
-    missing = counted.join(small_side(members), names, "left_anti")
+    missing = counted.join(members, names, "left_anti")
     return missing.select(*[F.col(n).alias(k) for n, k in zip(names, keys)], "fact_rows")
 
 

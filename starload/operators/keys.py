@@ -44,10 +44,8 @@ def with_row_index(df: DataFrame, name: str, start: int | Column = 1) -> DataFra
 
 def new_members(candidates: DataFrame, existing: DataFrame, member: str) -> DataFrame:
     """Distinct non-NULL candidate values that are not yet members (exact match)."""
-    from starload.operators.joins import small_side
-
     values = candidates.select(F.col(f"`{member}`")).where(F.col(f"`{member}`").isNotNull()).distinct()
-    return values.join(small_side(existing.select(f"`{member}`")), member, "left_anti")
+    return values.join(existing.select(f"`{member}`"), member, "left_anti")
 
 
 def key_new_members(new: DataFrame, member: str, key: str, start: int) -> DataFrame:

@@ -18,7 +18,6 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -33,12 +32,11 @@ from starload.model import (
     DimensionSpec,
 )
 from starload.operators.columns import conform_to_table
-from starload.operators.constraints import check_not_null, check_unique, missing_references
-from starload.operators.joins import small_side
+from starload.operators.constraints import missing_references
 from starload.operators.keys import with_row_index
 from starload.operators.typing import type_fields
 from starload.sources.dictionary import Dictionary
-from starload.sources.extract import BATCH_DATE, dated_batch
+from starload.sources.extract import BATCH_DATE, EXTRACT_DATE, batch_date_of, dated_batch
 
 QUARANTINE_TABLE = "fire_incidents_quarantine"
 CURRENT_TABLE = "current_fire_incidents"
@@ -357,23 +355,26 @@ class Warehouse:
         rows = batch_rows if typed else type_fields(batch_rows, self.dictionary, lenient_points=lenient_points)
         self._overwrite_partition(self.landing, rows, self.landing_schema(), batch)
 
+    def _replace_batches(self, table: str, rows: DataFrame, schema: StructType) -> None:
+        """Replace every batch that ``rows`` hold (``batch_date`` on each row); other batches stay."""
+        conf = rows.sparkSession.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        mode = conf.get(key)
+        conf.set(key, "DYNAMIC")
+        try:
+            conform_to_table(rows, schema).write.insertInto(table, overwrite=True)
+        finally:
+            conf.set(key, mode)
+
     def land_all(self, rows: DataFrame, lenient_points: bool = False) -> None:
-        """Append typed rows of many batches at once (``batch_date`` on each row)."""
+        """Land the rows of many batches at once, each replacing its partition (``batch_date`` on each row)."""
         typed = type_fields(rows, self.dictionary, lenient_points=lenient_points)
-        self._append(self.landing, typed, self.landing_schema())
+        self._replace_batches(self.landing, typed, self.landing_schema())
 
     def landing_rows(self, batch: dt.date | None = None) -> DataFrame:
         df = self.spark.table(self.landing)
         return df if batch is None else df.where(F.col(BATCH_DATE) == F.lit(batch))
 
-    def _max_keys(self, names: Iterable[tuple[str, DataFrame]]) -> dict[str, int]:
-        """Largest ``_table_id`` of several tables, in one job."""
-        parts = [df.agg(F.max(TABLE_ID).alias("m")).select(F.lit(label).alias("t"), "m") for label, df in names]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return {r["t"]: int(r["m"] or 0) for r in out.collect()}
-
     def _require_none(self, violations: list[tuple[str, DataFrame]]) -> None:
         """Raise :class:`IntegrityError` if any violation query returns a row (one job)."""
         probes = [v.limit(1).select(F.lit(label).alias("check")) for label, v in violations]
@@ -392,91 +393,70 @@ class Warehouse:
         """Append the new members found in ``source_rows`` (landing-typed) to each dimension.
 
         All dimensions are handled by one plan: the rows become (dimension,
-        member) pairs, one distinct and one anti join against the existing
-        members leave the new ones, and one numbering pass keys them above
-        each dimension's largest key (keys are unique, not necessarily
-        consecutive). The keyed members are materialized once in the shared
-        checkpoint folder, so the keys that are checked are the keys that are
-        appended. Existing members keep their keys.
+        member) pairs, and one distinct and one anti join against the existing
+        members leave the new ones. These are written once to the shared
+        checkpoint folder and numbered from there, so the keys that are checked
+        are the keys that are appended. New keys lie above their dimension's
+        largest one (unique, not necessarily consecutive). Existing members
+        keep their keys.
         """
         specs = tuple(specs or self.dimensions)
-        maxes = self._max_keys((d.table, self.spark.table(self.dim(d))) for d in specs)
         pairs = F.explode(
             F.array(*[F.struct(F.lit(d.table).alias("_dim"), F.col(_q(d.source)).cast("string").alias("_member")) for d in specs])
         )
         candidates = source_rows.select(pairs.alias("p")).select("p.*").where(F.col("_member").isNotNull()).distinct()
         existing = None
         for d in specs:
-            e = self.spark.table(self.dim(d)).select(F.lit(d.table).alias("_dim"), F.col(d.member).cast("string").alias("_member"))
-            existing = e if existing is None else existing.unionByName(e)
-        fresh = candidates.join(small_side(existing), ["_dim", "_member"], "left_anti")
-        base = F.create_map(*[x for d in specs for x in (F.lit(d.table), F.lit(maxes[d.table]))])[F.col("_dim")]
-        keyed = with_row_index(fresh, "_index", 1).select(
-            "_dim", (base + F.col("_index")).alias(TABLE_ID), "_member"
-        ).checkpoint(eager=True)
-        counts = {r["_dim"]: r["n"] for r in keyed.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
-        specs = [d for d in specs if counts.get(d.table, 0) > 0]
-        if not specs:
-            return
-        new_rows = {}
-        summaries = []
-        for d in specs:
-            member_type = self.dimension_schema(d)[d.member].dataType
-            new_rows[d] = keyed.where(F.col("_dim") == d.table).select(
-                TABLE_ID, F.col("_member").cast(member_type).alias(d.member)
-            )
-            after = (
-                self.spark.table(self.dim(d))
-                .withColumn("_new", F.lit(0))
-                .unionByName(new_rows[d].withColumn("_new", F.lit(1)))
+            e = self.spark.table(self.dim(d)).select(
+                F.lit(d.table).alias("_dim"), TABLE_ID, F.col(d.member).cast("string").alias("_member")
             )
-            summaries.append(
-                after.agg(
-                    F.count(F.lit(1)).alias("rows"),
-                    F.count_distinct(d.member).alias("members"),
-                    F.count_distinct(TABLE_ID).alias("keys"),
-                    F.count(F.when(F.col(d.member).isNull() | F.col(TABLE_ID).isNull(), 1)).alias("nulls"),
-                    F.sum("_new").alias("new"),
-                ).select(F.lit(d.table).alias("dim"), "*")
-            )
-        out = summaries[0]
-        for x in summaries[1:]:
-            out = out.unionByName(x)
-        results = out.collect()
-        grown = [d for d in specs if any(r["dim"] == d.table and r["new"] > 0 for r in results)]
+            existing = e if existing is None else existing.unionByName(e)
+        fresh = candidates.join(existing.drop(TABLE_ID), ["_dim", "_member"], "left_anti").checkpoint(eager=True)
+        state = existing.select("_dim", TABLE_ID, F.lit(0).alias("new")).unionByName(
+            fresh.select("_dim", F.lit(0).cast("long").alias(TABLE_ID), F.lit(1).alias("new"))
+        )
+        state = {r["_dim"]: r for r in state.groupBy("_dim").agg(F.max(TABLE_ID).alias("top"), F.sum("new").alias("new")).collect()}
+        grown = [d for d in specs if d.table in state and state[d.table]["new"]]
         if not grown:
             return
-        bad = [r["dim"] for r in results if not (r["rows"] == r["members"] == r["keys"] and r["nulls"] == 0)]
-        if bad:
-            details = []
-            for d in grown:
-                if d.table in bad:
-                    after = self.spark.table(self.dim(d)).unionByName(new_rows[d])
-                    details += [
-                        (f"{d.table}: repeated member", check_unique(after, [d.member])),
-                        (f"{d.table}: repeated key", check_unique(after, [TABLE_ID])),
-                        (f"{d.table}: NULL member or key", check_not_null(after, [d.member, TABLE_ID])),
-                    ]
-            self._require_none(details)
-            raise IntegrityError(f"integrity checks failed: {bad}")
+        base = F.create_map(*[F.lit(x) for d in grown for x in (d.table, max(0, state[d.table]["top"] or 0))])[F.col("_dim")]
+        keyed = with_row_index(fresh, "_index", 1).select("_dim", (base + F.col("_index")).cast("long").alias(TABLE_ID), "_member")
+        self._check_members(existing.unionByName(keyed))
         for d in grown:
-            self._append(self.dim(d), new_rows[d], self.dimension_schema(d))
+            member = F.col("_member").cast(self.dimension_schema(d)[d.member].dataType).alias(d.member)
+            self._append(self.dim(d), keyed.where(F.col("_dim") == d.table).select(TABLE_ID, member), self.dimension_schema(d))
+
+    def _check_members(self, members: DataFrame) -> None:
+        """Refuse dimensions in which a member or a key is NULL or comes twice, all of them in one pass."""
+        values = F.array(
+            F.struct(F.lit("member").alias("what"), F.col("_member").alias("value")),
+            F.struct(F.lit("key").alias("what"), F.col(TABLE_ID).cast("string").alias("value")),
+        )
+        counts = members.select("_dim", F.explode(values).alias("v")).select("_dim", "v.*").groupBy("_dim", "what", "value").count()
+        bad = counts.where("count > 1 or value is null").select("_dim", "what").limit(20).collect()
+        if bad:
+            raise IntegrityError(f"integrity checks failed: {sorted({f'{r[0]}: repeated or NULL {r[1]}' for r in bad})}")
 
-    def fact_rows(self, source_rows: DataFrame, first_key: int | Column) -> DataFrame:
-        """Key landing rows and swap each dimension field for its surrogate key.
+    def with_dimension_keys(self, rows: DataFrame) -> DataFrame:
+        """Swap each dimension's source field for its surrogate key, which comes last.
 
-        Rows are numbered where they are read (no shuffle), then each
-        dimension is matched with a left join, so a NULL or unknown member
-        gives a NULL key and no row is lost. The dimension side is broadcast
-        only when its estimated size is small. The foreign keys come out last,
-        as joins append them; :meth:`conform_fact` puts them in place.
+        Each dimension is matched with a left join, so a NULL or unknown member
+        gives a NULL key and no row is lost.
         """
-        rows = with_row_index(source_rows, TABLE_ID, first_key)
         for i, d in enumerate(self.dimensions):
             m, k = f"_member{i}", f"_key{i}"
             dim = self.spark.table(self.dim(d)).select(F.col(d.member).alias(m), F.col(TABLE_ID).alias(k))
-            rows = rows.join(small_side(dim), F.col(_q(d.source)) == F.col(m), "left").drop(m)
+            rows = rows.join(dim, F.col(_q(d.source)) == F.col(m), "left").drop(m)
             rows = rows.drop(d.source).withColumnRenamed(k, d.foreign_key)
+        return rows
+
+    def fact_rows(self, source_rows: DataFrame, first_key: int | Column) -> DataFrame:
+        """Key landing rows and swap each dimension field for its surrogate key.
+
+        Rows are numbered where they are read (no shuffle). The foreign keys
+        come out last; :meth:`conform_fact` puts them in place.
+        """
+        rows = self.with_dimension_keys(with_row_index(source_rows, TABLE_ID, first_key))
         names = dict(zip(self.dictionary.names, self.dictionary.business_names()))
         return rows.withColumnsRenamed({s: b for s, b in names.items() if s in rows.columns})
 
@@ -501,19 +481,19 @@ class Warehouse:
         missing = missing_references(keys, ["dimension", "k"], members, ["dimension", "k"])
         self._require_none([("unknown foreign key", missing)])
 
+    def _checked_fact(self, landed: DataFrame) -> DataFrame:
+        """Fact rows of landed rows, once their foreign keys have passed the check.
+
+        The check reads only the dimensions' source fields.
+        """
+        self.check_fact(self.with_dimension_keys(landed.select(*[F.col(_q(d.source)) for d in self.dimensions])))
+        return self.conform_fact(self.fact_rows(landed, fact_key_start(F.col(BATCH_DATE))))
+
     def load_fact(self, batch: dt.date) -> None:
         """Build, check and write the fact partition of one landed batch."""
-        fact = self.conform_fact(self.fact_rows(self.landing_rows(batch), fact_key_start(F.col(BATCH_DATE))))
-        # Kept between the check and the write so the keyed rows are built
-        # once; a lost block is rebuilt from the landing scan, which numbers
-        # rows the same way every time.
-        fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.check_fact(fact)
-            date_key = next((d.foreign_key for d in self.dimensions if d.name == "incident_date"), None)
-            self._overwrite_partition(self.fact, fact, self.fact_schema(), batch, sort_by=date_key)
-        finally:
-            fact.unpersist()
+        fact = self._checked_fact(self.landing_rows(batch))
+        date_key = next((d.foreign_key for d in self.dimensions if d.name == "incident_date"), None)
+        self._overwrite_partition(self.fact, fact, self.fact_schema(), batch, sort_by=date_key)
 
     # Loads ----------------------------------------------------------------------
 
@@ -534,6 +514,20 @@ class Warehouse:
         self.load_dimensions(landed)
         self.load_fact(batch)
 
+    def load_batches(self, extract: DataFrame, execution_dates: Sequence[str], lenient_points: bool = False) -> None:
+        """Load several days' files at once, each day replacing its own batch.
+
+        Batches hold the same rows as after one :meth:`daily_load` a day, but
+        landing, dimensions and fact are each written once, whatever the number
+        of days. A day without rows keeps the batch it has.
+        """
+        rows = extract.where(F.col(EXTRACT_DATE).isin(list(execution_dates)))
+        self.land_all(rows.withColumn(BATCH_DATE, batch_date_of(F.col(EXTRACT_DATE))).drop(EXTRACT_DATE), lenient_points)
+        batches = [dt.datetime.strptime(x, "%Y%m%d").date() for x in execution_dates]
+        landed = self.landing_rows().where(F.col(BATCH_DATE).isin(batches))
+        self.load_dimensions(landed)
+        self._replace_batches(self.fact, self._checked_fact(landed), self.fact_schema())
+
     def merge_current(self, batch_rows: DataFrame) -> None:
         """Upsert typed rows (source names and ``batch_date``) into the current table by ID.
 
@@ -575,9 +569,7 @@ class Warehouse:
         self.create_business()
         landed = self.landing_rows()
         self.load_dimensions(landed)
-        fact = self.conform_fact(self.fact_rows(landed, fact_key_start(F.col(BATCH_DATE))))
-        self.check_fact(fact)
-        self._append(self.fact, fact, self.fact_schema())
+        self._append(self.fact, self._checked_fact(landed), self.fact_schema())
 
     def star_view(self, batch: dt.date | None = None) -> DataFrame:
         """Fact rows with each dimension key replaced in place by its member."""
@@ -587,7 +579,7 @@ class Warehouse:
         for i, d in enumerate(self.dimensions):
             k, m = f"_key{i}", f"_member{i}"
             dim = self.spark.table(self.dim(d)).select(F.col(TABLE_ID).alias(k), F.col(d.member).alias(m))
-            fact = fact.join(small_side(dim), F.col(d.foreign_key) == F.col(k), "left").drop(k)
+            fact = fact.join(dim, F.col(d.foreign_key) == F.col(k), "left").drop(k)
         cols = []
         for c in fact.columns:
             spec = next((d for d in self.dimensions if d.foreign_key == c), None)

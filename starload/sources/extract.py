@@ -171,9 +171,7 @@ def read_extract_csv_checked(
         F.when(F.col("header_ok"), F.coalesce(F.col("rows"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
     )
     accepted = verdict.where("header_ok").select("file")
-    from starload.operators.joins import small_side
-
-    kept = rows.join(small_side(accepted), "file", "left_semi").select(
+    kept = rows.join(accepted, "file", "left_semi").select(
         F.regexp_extract("file", date_pattern, 1).alias(EXTRACT_DATE), *[F.col(f"`{n}`") for n in dictionary.names]
     )
     return kept, report

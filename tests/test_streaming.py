@@ -63,11 +63,11 @@ def test_ingest_resumes_after_a_stop(spark, tmp_path):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("stopped on purpose")
-        load_micro_batch(wh, batch)
+        load_micro_batch(wh, batch, src)
 
     from starload.streaming.ingest import read_extract_stream
 
-    first = (read_extract_stream(spark, src, schema).writeStream.foreachBatch(stop_in_second_batch)
+    first = (read_extract_stream(spark, src, schema, files_per_trigger=1).writeStream.foreachBatch(stop_in_second_batch)
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     try:
         first.awaitTermination()
@@ -79,3 +79,27 @@ def test_ingest_resumes_after_a_stop(spark, tmp_path):
     assert counts == {"2024-11-01": (3, 3), "2024-11-02": (2, 2), "2024-11-03": (2, 2)}
     battalions = sorted(r.battalion for r in spark.table(wh.dim(wh.dimensions[1])).collect())
     assert battalions == ["B01", "B02", "b01"]
+
+
+def test_a_day_in_several_files_is_loaded_whole(spark, tmp_path):
+    from starload.plans.warehouse import Warehouse
+    from starload.sources.dictionary import read_dictionary
+    from starload.streaming.ingest import start_extract_ingest
+
+    fields = [("ID", "Text"), ("Incident Date", "Date"), ("Battalion", "Text"), ("Supervisor District", "Text"),
+              ("neighborhood_district", "Text")]
+    d = read_dictionary(spark.createDataFrame(fields, "field_name string, data_type string"))
+    names = ["id", "incident_date", "battalion", "supervisor_district", "neighborhood_district"]
+    wh = Warehouse.isolated(spark, d).setup()
+    src, ckpt = os.path.join(tmp_path, "src"), os.path.join(tmp_path, "ckpt")
+    _drop_day(spark, src, "20241101")
+    _drop_day(spark, src, "20241101")
+    start_extract_ingest(spark, wh, src, names, ckpt, files_per_trigger=1).awaitTermination()
+    # The third file of the day arrives after a restart, with another day.
+    _drop_day(spark, src, "20241101")
+    _drop_day(spark, src, "20241102")
+    start_extract_ingest(spark, wh, src, names, ckpt).awaitTermination()
+    counts = {str(r.batch_date): (r.landing_rows, r.fact_rows) for r in wh.batch_counts().collect()}
+    assert counts == {"2024-11-01": (9, 9), "2024-11-02": (2, 2)}
+    keys = [r[0] for r in spark.table(wh.fact).select("_table_id").collect()]
+    assert len(set(keys)) == 11
