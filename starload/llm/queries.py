@@ -81,9 +81,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
     # A revisit's payload is that of the response it refers to.
     full = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.first("bytes").alias("full_bytes"), F.first("digest").alias("full_digest"))
-    return records.join(full, "refers_to", "left").select(
-        "page_id", F.coalesce("full_bytes", "bytes").alias("payload_bytes"), F.coalesce("full_digest", "digest").alias("payload_digest"), "record_type", "refers_to"
+    revisits = records.where("refers_to is not null").join(full, "refers_to", "left").select(
+        "page_id", F.coalesce("full_bytes", "bytes"), F.coalesce("full_digest", "digest"), "record_type", "refers_to"
     )
+    # Responses refer to nothing and stay out of the join, where they would all meet in one task.
+    responses = records.where("refers_to is null").select("page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+    return responses.union(revisits)
 
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
