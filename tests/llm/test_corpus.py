@@ -1,9 +1,10 @@
 """The corpus operators against brute-force versions, on small made-up rows with odd ones among them."""
 
 import hashlib
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -173,11 +174,43 @@ def test_scores_prefer_the_target(spark):
     assert found[1] > found[2] and found[3] is None
 
 
+@pytest.mark.parametrize("size", [64, lm_score.BUCKET_WORDS])
+def test_scores_count_every_word(spark, documents, texts, size):
+    def bigrams(text):
+        words = (text or "").encode().lower().split()
+        return list(zip([None, *words], [*words, None])) if words else []
+
+    wanted = [texts[3], texts[4], None, "only here"]
+    models = [Counter(p for t in side for p in bigrams(t)) for side in (wanted, texts)]
+    words = [Counter(w for _, w in m.elements()) for m in models]
+    total, vocabulary = words[0].total(), len(words[0] | words[1])
+
+    def loss(k, pair):
+        scale = total / words[k].total()
+        single = (words[k][pair[1]] * scale + 1) / (total + vocabulary)
+        return -math.log((models[k][pair] * scale + lm_score.SMOOTHING * single) / (words[k][pair[0]] * scale + lm_score.SMOOTHING))
+
+    want = {i: (len(p) - 1, sum(loss(1, x) - loss(0, x) for x in p) / len(p)) if (p := bigrams(t)) else (0, None) for i, t in enumerate(texts)}
+    target = spark.createDataFrame([(t,) for t in wanted], "text string")
+    rows = lm_score.score(documents, target, size=size).collect()
+    assert len(rows) == len(texts) and {r.doc_id: (r.n_words, r.score and pytest.approx(r.score)) for r in rows} == want
+
+
+def test_rare_words_count_in_scores(spark):
+    # 3,000 words are more frequent in the target than the one that tells the documents apart.
+    target = spark.createDataFrame([(" ".join(f"w{i} w{i}" for i in range(3000)) + " rare",)], "text string")
+    rows = spark.createDataFrame([(1, "w1 rare"), (2, "w1 other"), (None, "w1 rare"), (2, "w1 other")], "doc_id long, text string")
+    found = lm_score.score(rows, target).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert len(found) == 4 and scores[1] == scores[None] > scores[2]
+
+
 def test_empty_tables(spark, nothing, tmp_path):
     model = toxicity.fit([], 0.1)
     assert jaccard_join.near_duplicates(nothing).count() == 0
     assert exact_dedup.exact_duplicates(nothing).count() == 0
     assert sharding.shard_documents(nothing, str(tmp_path / "map")).count() == 0
     assert quality.judge(nothing).count() == 0
+    assert lm_score.score(nothing, nothing).count() == 0
     assert toxicity.score(nothing, model).count() == 0
     assert packing.pack(spark.createDataFrame([], "item long, length long")).count() == 0
