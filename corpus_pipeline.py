@@ -19,24 +19,41 @@ from starload.llm.storage import read_table
 from starload.plans.warehouse import ensure_checkpoint_dir
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents, saved with a unique ``_key``, as ids may be missing or repeated.
+
+    Keys are in order of ``doc_id``, null last, so that of equal texts the one with the smallest id stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("_key", key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _only(numbered: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose key is in ``kept``."""
+    rows = kept.select(F.col("_key.row").alias("_row"))
+    return numbered.join(rows, numbered["_key.row"] == rows["_row"], "left_semi").drop("_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
-    return _only(docs, quality.judge(docs).where("kept"))
+    # Each row goes along with its verdict, so that nothing has to be joined.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return quality.judge(rows, id="row").where("kept").select("row.*")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    numbered = _numbered(spark, docs)
+    return _only(numbered, exact_dedup.exact_duplicates(numbered, id="_key").where("kept"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose 5-word shingles are at least 0.8 alike."""
-    return _only(docs, jaccard_join.near_duplicates(docs, width=5, percent=80).where("component_id = doc_id"))
+    numbered = _numbered(spark, docs)
+    found = jaccard_join.near_duplicates(numbered, id="_key", width=5, percent=80)
+    return _only(numbered, found.where("component_id.row = _key.row"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
