@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import exact_dedup, jaccard_join, lm_score, packing, pieces, pii, quality, sharding, toxicity, warc
+from starload.llm import alignment, exact_dedup, html_text, jaccard_join, lm_score, packing, pieces, pii, quality, sharding, toxicity, warc
 from starload.llm.storage import read_table, saved
 from starload.plans.warehouse import ensure_checkpoint_dir
 
@@ -103,3 +103,15 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document resembles the benchmark passages rather than the corpus."""
     return lm_score.score(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    models = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(models, "byte_bpe_50k.json")) as a, open(os.path.join(models, "piece_bpe_32k.model"), "rb") as b:
+        return alignment.align(read_table(spark, folder, "documents"), a.read(), b.read())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.extract(read_table(spark, folder, "pages"), keep=("url",)).withColumn("n_chars", F.length("text").cast("long"))

@@ -19,7 +19,7 @@ KEPT_WORDS = 1_000_000
 
 # Byte-level models spell a byte as its own Latin-1 character where that is printable, else as one from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SPELLING = {b: b for b in _PRINTABLE} | {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+BYTE_SPELLING = {b: b for b in _PRINTABLE} | {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class WordIds(dict):
@@ -37,7 +37,7 @@ class WordIds(dict):
             if lower != text:
                 ids = self[lower.encode()]
             else:
-                spelled = text if text.isascii() else word.decode("latin-1").translate(_SPELLING)
+                spelled = text if text.isascii() else word.decode("latin-1").translate(BYTE_SPELLING)
                 ids = np.array([t.id for t in self.merges.tokenize(spelled)], "<u4").tobytes()
         elif parts := _LETTERS_AND_MARKS.fullmatch(text):
             ids = self[parts[1].encode()] + self[parts[2].encode()]
