@@ -54,15 +54,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load":
         if not (args.files and args.date):
             parser.error("load needs --files and --date")
-        wh.create_tables()
+        wh.attach()
         wh.daily_load(read_daily_csv(spark, args.files, args.date, wh.dictionary), args.date, lenient_points=args.lenient_points)
         wh.table_sizes().show(truncate=False)
     elif args.command == "rollback":
         if not args.date:
             parser.error("rollback needs --date")
-        wh.rollback(dt.datetime.strptime(args.date, "%Y%m%d").date())
+        wh.attach().rollback(dt.datetime.strptime(args.date, "%Y%m%d").date())
     else:
-        wh.rebuild_business()
+        wh.attach().rebuild_business()
 
 
 if __name__ == "__main__":

@@ -246,6 +246,26 @@ def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return totals.select(F.explode(per_field).alias("r")).select("r.*")
 
 
+def dictionary_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dictionary field: filled cells, and how many of them each dictionary type can read.
+
+    Each distinct text of a field is tried once, whatever the number of its cells.
+    """
+    d = tables.load_dictionary(spark, folder)
+    names = tables.raw_field_names(spark, folder)
+    cells = F.array(*[F.struct(F.lit(f.position).alias("position"), F.col(f"`{c}`").alias("raw")) for f, c in zip(d.fields, names)])
+    texts = tables.raw_extract(spark, folder).select(F.explode(cells).alias("c")).select("c.*").groupBy("position", "raw").agg(F.count("raw").alias("cells"))
+    readers = {
+        "as_integer": parse_integer, "as_numeric": parse_float, "as_date": parse_date, "as_timestamp": parse_timestamp,
+        "as_point": lambda c: parse_wkt_point(c, lenient=True),
+    }
+    fits = [F.sum(F.when(read(F.col("raw")).isNotNull(), F.col("cells")).otherwise(0)).alias(n) for n, read in readers.items()]
+    counts = texts.groupBy("position").agg(F.sum("cells").alias("non_null"), *fits)
+    fields = spark.createDataFrame([(f.position, c, f.label) for f, c in zip(d.fields, names)], "position int, column_name string, data_type string")
+    found = [F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ["non_null", *readers]]
+    return fields.join(counts, "position", "left").select("position", "column_name", "data_type", *found)
+
+
 # Extract checks and profiles -------------------------------------------------
 
 
@@ -373,9 +393,12 @@ def revision_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: exposure IDs new, changed since an earlier file, or resent unchanged."""
+    """Per file: exposure IDs new, changed since an earlier file, or resent unchanged.
+
+    The time a file was made is no part of a record, so it is not compared.
+    """
     raw = tables.raw_extract(spark, folder)
-    fields = tables.raw_field_names(spark, folder)
+    fields = [c for c in tables.raw_field_names(spark, folder) if c != "data_loaded_at"]
     return snapshot_classes(raw, "id", fields, EXTRACT_DATE)
 
 
@@ -427,14 +450,12 @@ TABLE_ID_COL = "_table_id"
 
 def conform_to_table(spark: SparkSession, folder: str, execution_date: str = DEFAULT_EXECUTION_DATE) -> DataFrame:
     """Fact rows of one day as the lookups produce them, aligned by name to the fact table."""
-    from starload.plans.warehouse import fact_key_start
-
     wh, d = _warehouse(spark, folder)
     batch = _date(execution_date)
     wh.land(tables.extract_fields(spark, folder, d).transform(lambda x: _day(x, execution_date)), batch)
     landed = wh.landing_rows(batch)
     wh.load_dimensions(landed)
-    built = wh.fact_rows(landed, fact_key_start(F.col(BATCH_DATE)))
+    built = wh.fact_rows(landed)
     conformed = wh.conform_fact(built)
     return conformed.select(TABLE_ID_COL, "id", *[x.foreign_key for x in wh.dimensions], BATCH_DATE)
 
@@ -600,14 +621,16 @@ def star_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, folder: str, execution_date: str = DEFAULT_EXECUTION_DATE) -> DataFrame:
     """Land every row of a day (points leniently) and quarantine rows with unparseable fields."""
+    from starload.model import LANDING_LAYER
     from starload.plans.quality import quarantine_rows
+    from starload.plans.warehouse import QUARANTINE_TABLE
 
     wh, d = _warehouse(spark, folder)
     batch = _date(execution_date)
     day = _day(tables.extract_fields(spark, folder, d), execution_date)
     wh.land(day, batch, lenient_points=True)
     bad = quarantine_rows(day.withColumn(EXTRACT_DATE, F.lit(execution_date)), d, tables.raw_field_names(spark, folder))
-    wh._overwrite_partition(wh.quarantine, bad, wh.quarantine_schema(), batch)
+    wh.replace_batch(LANDING_LAYER, QUARANTINE_TABLE, bad, batch)
     return spark.table(wh.quarantine).where(F.col(BATCH_DATE) == F.lit(batch)).select("extract_date", "id", "bad_fields")
 
 
@@ -657,3 +680,34 @@ def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.col("new_ids"), F.lit(0)).cast("long").alias("new_ids"),
         )
     )
+
+
+def dimension_merge(spark: SparkSession, folder: str, dimension_name: str = "battalion") -> DataFrame:
+    """Load every file once, then merge a dimension's members that differ only in case or outer spaces."""
+    from starload.model import dimension
+
+    wh, d = _warehouse(spark, folder)
+    wh.load_batches(tables.extract_fields(spark, folder, d), _extract_dates(spark, folder))
+    return wh.merge_members(dimension(dimension_name))
+
+
+def exposure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each exposure's record to the history table; list when each was valid."""
+    wh, d = _warehouse(spark, folder)
+    wh.write_history(tables.typed_rows(spark, folder, d))
+    return spark.table(wh.history).select(ID_FIELD, "valid_from", "valid_to", VERSION_FIELD)
+
+
+def loss_development(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract and incident month: the exposures and losses known by then."""
+    from starload.plans.history import loss_by_extract
+
+    fields = [ID_FIELD, VERSION_FIELD, "Incident Date", "Estimated Property Loss", "Estimated Contents Loss"]
+    return loss_by_extract(tables.typed_rows(spark, folder, fields=fields))
+
+
+def concurrent_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per battalion and day: the most incidents open at the moment of an alarm."""
+    from starload.plans import staffing
+
+    return staffing.concurrent_incidents(tables.current_incidents(spark, folder, ["incident_number", "battalion", "alarm_dttm", "close_dttm"]))

@@ -1,11 +1,8 @@
-"""Column-level reshaping: aliasing, dropping, renaming and conforming to a table."""
+"""Conforming a table's columns to those of another one."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -15,26 +12,15 @@ def conform_to_table(df: DataFrame, target: StructType) -> DataFrame:
     A target column missing from ``df`` becomes a typed NULL; a column of
     ``df`` that the target lacks raises before anything is written.
     """
-    names = [f.name for f in target.fields]
-    extra = [c for c in df.columns if c not in names]
+    have = {f.name: f.dataType for f in df.schema.fields}
+    extra = [c for c in df.columns if c not in target.names]
     if extra:
         raise ValueError(f"columns not in the target table: {extra}")
-    have = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f"`{f.name}`").cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in target.fields
-        ]
-    )
 
+    # SQL text, as building tables of many columns from Column objects takes longer than writing a small batch.
+    def column(name: str, kind) -> str:
+        quoted = f"`{name.replace('`', '``')}`"
+        value = quoted if name in have else "NULL"
+        return f"{value if have.get(name) == kind else f'CAST({value} AS {kind.simpleString()})'} AS {quoted}"
 
-def replace_in_place(df: DataFrame, replacements: Mapping[str, tuple[str, object]]) -> DataFrame:
-    """Swap columns for new ones at the same position: ``{old: (new_name, column)}``."""
-    cols = []
-    for c in df.columns:
-        if c in replacements:
-            new_name, expr = replacements[c]
-            cols.append(expr.alias(new_name))
-        else:
-            cols.append(F.col(f"`{c}`"))
-    return df.select(*cols)
+    return df.selectExpr(*[column(f.name, f.dataType) for f in target.fields])

@@ -1,5 +1,5 @@
 WITH versions AS (
-  SELECT * EXCLUDE (extract_date), list(DISTINCT extract_date ORDER BY extract_date) AS files
+  SELECT * EXCLUDE (extract_date, data_loaded_at), list(DISTINCT extract_date ORDER BY extract_date) AS files
   FROM incident_extract
   WHERE id IS NOT NULL
   GROUP BY ALL

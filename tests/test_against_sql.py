@@ -23,7 +23,7 @@ LONG = {"incremental_load", "resume_after_stop", "rollback_batch", "streaming_ex
         "streaming_incident_counts", "streaming_member_first_seen"}
 # Reports over current rows: the odd copy holds exposure IDs whose newest
 # records tie with different contents, where the kept row is open.
-CURRENT = {n for n, s in expected_sql().items() if "current_incidents" in s}
+CURRENT = {n for n, s in expected_sql().items() if "current_incidents" in s} | {"loss_development"}
 WAREHOUSE = {"daily_load", "star_rebuild"}
 
 NAMES = sorted(set(expected_sql()) - LONG)

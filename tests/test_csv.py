@@ -105,7 +105,7 @@ def test_each_day_in_its_own_process(spark, tmp_path):
                        stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL, timeout=600)
     d = read_dictionary(dictionary_from_csv(spark, dict_path))
     wh = Warehouse(spark, d, location=location, databases={"landing": "proc_landing", "business": "proc_business"})
-    wh.create_tables()
+    wh.attach()
     counts = {str(r.batch_date): (r.landing_rows, r.fact_rows) for r in wh.batch_counts().collect()}
     assert counts == {"2024-11-01": (2, 2), "2024-11-02": (1, 1)}
     assert sorted((r.battalion, r._table_id) for r in spark.table(wh.dim(wh.dimensions[1])).collect())[0][0] == "B01"

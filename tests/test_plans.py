@@ -29,11 +29,11 @@ def test_fact_build_shuffles_no_fact_rows(spark, small):
     wh = Warehouse.isolated(spark, d).setup()
     wh.daily_load(tables.extract_fields(spark, small, d), "20241101")
     landed = wh.landing_rows(dt.date(2024, 11, 1))
-    fact = wh.conform_fact(wh.fact_rows(landed, 1))
+    fact = wh.conform_fact(wh.fact_rows(landed))
     fact.collect()
     plan = fact._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "SortMergeJoin" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("BroadcastHashJoin") == 5
+    assert plan.count("BroadcastHashJoin") == len(wh.dimensions)
     # The only exchanges sit under broadcasts: one row per dimension member or partition.
     main = plan.split("BroadcastExchange")[0]
     assert "Exchange hashpartitioning" not in main
