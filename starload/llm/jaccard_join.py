@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.components import components
@@ -31,8 +31,6 @@ from starload.llm.words import mix, shingle_hashes, word_hashes
 # Slots of the frequency sketch that orders shingles; its size does not grow with the data.
 FREQUENCY_SLOTS = 1 << 20
 PARITY_BITS = 256
-# Up to this many ids are broadcast to find their texts; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
 
 
 def _sets(text: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -91,8 +89,9 @@ def _profiles(documents: DataFrame, id: str, text: str, width: int, percent: int
 def _shared_prefixes(sets: DataFrame) -> DataFrame:
     """Prefix shingles that more than one set holds: ``shingle``, ``set``, its ``size`` and the shingle's ``place`` in it."""
     entries = sets.select("set", "size", F.posexplode("prefix").alias("place", "shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    return saved(entries.join(shared, "shingle"))
+    # Counted where they are dealt out by shingle, so that they are shuffled once.
+    holders = F.count("*").over(Window.partitionBy("shingle"))
+    return saved(entries.withColumn("n", holders).where("n > 1").drop("n"))
 
 
 def _least_common(percent: int) -> F.Column:
@@ -123,11 +122,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id: str,
             out = pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], names=["set", "shingles"])
             yield out.filter(pa.array(same, pa.bool_()))
 
-    pairs = saved(pairs)
-    wanted = saved(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select(F.col("one").alias(id), "key", "set"))
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    shingles = saved(documents.select(id, F.col(text).alias("text")).join(wanted, id).select("set", "key", "text").mapInArrow(whole, "set long, shingles array<long>"))
+    wanted = saved(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("one", "key", "set"))
+    shingles = saved(documents.select(F.col(id).alias("one"), F.col(text).alias("text")).join(wanted, "one").select("set", "key", "text").mapInArrow(whole, "set long, shingles array<long>"))
     both = pairs.join(shingles.toDF("b", "sb"), "b").join(shingles.toDF("a", "sa"), "a")
     both = both.select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"), F.size(F.array_intersect("sa", "sb")).alias("common"))
     return saved(both.where((100 + percent) * F.col("common") >= (F.col("na") + F.col("nb")) * percent).select("a", "b"))
@@ -148,7 +144,8 @@ def _links(documents: DataFrame, rows: DataFrame, id: str, text: str, width: int
     near = entries.alias("y").join(centre.alias("x"), "shingle").where((F.col("x.set") != F.col("y.set")) & _sizes_fit(percent))
     near = near.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
     near = near.join(sketches.alias("x"), F.col("a") == F.col("x.set")).join(sketches.alias("y"), F.col("b") == F.col("y.set")).where(_parities_fit(percent))
-    first = _verified(near.select("a", "b"), sets, *check)
+    near = saved(near.select("a", "b"))
+    first = _verified(near, sets, *check)
 
     named = components(first).withColumnRenamed("node", "set")
     rest = entries.join(named, "set", "left").withColumn("component", F.coalesce("component", "set"))
@@ -156,7 +153,10 @@ def _links(documents: DataFrame, rows: DataFrame, id: str, text: str, width: int
     rest = rest.join(mixed, "shingle").join(sketches.drop("size"), "set")
     apart = (F.col("x.set") < F.col("y.set")) & (F.col("x.component") != F.col("y.component"))
     pairs = rest.alias("x").join(rest.alias("y"), "shingle").where(apart & _sizes_fit(percent) & _parities_fit(percent))
-    second = _verified(pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, *check)
+    pairs = pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+    # Pairs that failed the first time are not compared again.
+    failed = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    second = _verified(saved(pairs.join(failed, ["a", "b"], "left_anti")), sets, *check)
     found = components(first.union(second)).withColumnRenamed("node", "set")
     return found.join(sets.select("set", "key"), "set").select("key", "component")
 
