@@ -26,7 +26,9 @@ SPACE = "▁"
 # No piece goes on from a letter into a space, so a text splits in front of its spaces.
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNKNOWN_PENALTY = 10.0
-KEPT_CHUNKS = 1_000_000
+PART_ROWS = 500
+# A worker remembers so many chunks, none of them longer than this.
+KEPT_CHUNKS, KEPT_LENGTH = 250_000, 40
 
 
 @dataclass(frozen=True)
@@ -90,12 +92,14 @@ class Encoder(dict):
             else:
                 ids += [self.model.bytes.get(b, self.model.unknown) for b in reversed(chunk[start:size].encode())] if self.model.bytes else [self.model.unknown]
             size = start
-        self[chunk] = np.array(ids[::-1], np.int32).tobytes()
-        return self[chunk]
+        found = np.array(ids[::-1], np.int32).tobytes()
+        if len(chunk) <= KEPT_LENGTH:
+            if len(self) >= KEPT_CHUNKS:
+                self.clear()
+            self[chunk] = found
+        return found
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self) > KEPT_CHUNKS:
-            self.clear()
         chunks = _CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else []
         return np.frombuffer(b"".join(map(self.__getitem__, chunks)), np.int32)
 
@@ -119,18 +123,39 @@ def _encoder(key: str, model: PieceModel) -> Encoder:
     return _encoders[key]
 
 
-def encode_documents(documents: DataFrame, model: PieceModel, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``id`` and ``ids``, its pieces. Null and empty texts have none; other columns are ignored."""
+def _texts(spelled: pa.Array, ids: pa.Array) -> list[str]:
+    """The text that each list of pieces stands for."""
+    # The pieces' bytes lie one after the other, so a text is one stretch of them.
+    joined = spelled.take(ids.flatten())
+    starts = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    data = memoryview(joined.buffers()[2] or b"")
+    return [str(data[a:b], "utf-8", "replace").replace(SPACE, " ")[1:] for a, b in pairwise(starts[ends].tolist())]
+
+
+def encode_documents(documents: DataFrame, model: PieceModel, id: str = "doc_id", text: str = "text", decoded: str | None = None) -> DataFrame:
+    """One row per document: ``id`` and ``ids``, its pieces. Null and empty texts have none; other columns are ignored.
+
+    Of segmentations with the same score, the one whose last piece is longest
+    is taken. ``decoded`` names a further column for the text that the pieces
+    give back. Rows may repeat and ids be null; an empty table gives an empty
+    one.
+    """
     shared, key = documents.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def run(batches):
-        encoder = _encoder(key, shared.value)
+        encoder, spelled = _encoder(key, shared.value), pa.array(_spelled(shared.value), pa.large_binary())
         for batch in batches:
-            ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
+            # In small parts, as a batch may hold very long texts.
+            for at in range(0, len(batch), PART_ROWS):
+                part = batch.slice(at, PART_ROWS)
+                ids = pa.array([encoder.encode(t.as_py() or "") for t in part.column(1)], pa.list_(pa.int32()))
+                back = pa.array(_texts(spelled, ids) if decoded else [None] * len(part), pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, back], names=["id", "ids", "back"])
 
     kind = documents.schema[id].dataType.simpleString()
-    return documents.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id)
+    found = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(run, f"id {kind}, ids array<int>, back string")
+    return found.select(F.col("id").alias(id), "ids", *([F.col("back").alias(decoded)] if decoded else []))
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel, id: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -143,14 +168,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel, id: str = "doc_id",
     def run(batches):
         spelled = pa.array(_spelled(shared.value), pa.large_binary())
         for batch in batches:
-            ids = batch.column(1)
-            # The pieces' bytes lie one after the other, so a text is one stretch of them.
-            joined = spelled.take(ids.flatten())
-            starts = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False), dtype=np.int64)])
-            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
-            data = memoryview(joined.buffers()[2] or b"")
-            texts = [str(data[a:b], "utf-8", "replace").replace(SPACE, " ")[1:] for a, b in pairwise(starts[ends].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_texts(spelled, batch.column(1)), pa.string())], names=["id", "text"])
 
     kind = encoded.schema[id].dataType.simpleString()
     return encoded.select(F.col(id).alias("id"), F.col(ids).alias("ids")).mapInArrow(run, f"id {kind}, text string").withColumnRenamed("id", id)

@@ -93,11 +93,8 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, and whether decoding them gives the text back."""
     documents = read_table(spark, folder, "documents")
     model = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = pieces.encode_documents(documents, model, text="text")
-    # Decoded beside the ids, so that nothing has to be joined.
-    both = encoded.select(F.struct("doc_id", "ids").alias("row"), "ids")
-    decoded = pieces.decode_documents(both, model, id="row")
-    return decoded.select("row.doc_id", F.size("row.ids").cast("long").alias("n_pieces"), F.col("row.ids").alias("ids"), F.crc32("text").alias("text_crc32"))
+    encoded = pieces.encode_documents(documents, model, decoded="decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.crc32("decoded").alias("text_crc32"))
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,18 @@ def test_near_duplicates_match_all_pairs(documents, texts, width, percent):
     assert sorted(map(tuple, rows)) == [(i, len(sets[i]), component[i]) for i in range(len(texts))]
 
 
+def test_no_pair_of_sets_is_compared_twice(documents, monkeypatch):
+    compared, verified = [], jaccard_join._verified
+
+    def noted(pairs, *rest):
+        compared.extend(tuple(sorted((r.a, r.b))) for r in pairs.collect())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", noted)
+    jaccard_join.near_duplicates(documents, width=1, percent=40).collect()
+    assert compared and len(compared) == len(set(compared))
+
+
 def test_exact_duplicates(documents, texts):
     groups = defaultdict(list)
     for i, t in enumerate(texts):
@@ -163,8 +175,13 @@ def test_pieces_take_the_best_path_and_decode(spark, documents, texts):
 
     for word in ("ab", "abab", "babab", "aabba"):
         assert sum(scores[i] for i in encoder.encode(word)) == best("▁" + word)
+    want = {i: t or "" for i, t in enumerate(texts)}
     back = pieces.decode_documents(pieces.encode_documents(documents, model), model).collect()
-    assert {r.doc_id: r.text for r in back} == {i: t or "" for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in back} == want
+    assert {r.doc_id: r.back for r in pieces.encode_documents(documents, model, decoded="back").collect()} == want
+    # A long text without spaces is read but not remembered.
+    encoder.encode("ab" * 100_000)
+    assert max(map(len, encoder)) <= pieces.KEPT_LENGTH
 
 
 def test_scores_prefer_the_target(spark):
