@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns what it
 keeps, with the same columns; the last one returns packed sequences. Stages
-are written as Parquet and read again, so a stopped run can go on from the
-last finished stage.
+are written as Parquet and read again, so that a lost executor costs no more
+than the stage it worked on.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +20,31 @@ from starload.llm.storage import read_table
 from starload.plans.warehouse import ensure_checkpoint_dir
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents, saved with a unique ``_key``, as ids may be missing or repeated.
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents as ``row``, with their ``text`` and a unique ``key``, as ids may be missing or repeated.
 
-    Keys are in order of ``doc_id``, null last, so that of equal texts the one with the smallest id stays.
+    A row is known by its file and its place there, which stay the same
+    whenever it is read; documents that do not come from files are written
+    first. Keys are in order of ``doc_id``, null last, so that of equal texts
+    the one with the smallest id stays.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
-    docs.withColumn("_key", key).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _only(numbered: DataFrame, kept: DataFrame) -> DataFrame:
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"])
+    except AnalysisException:
+        path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/documents-{uuid.uuid4().hex}"
+        docs.write.parquet(path)
+        docs = spark.read.schema(docs.schema).parquet(path)
+        place = docs.metadataColumn("_metadata")
+    key = F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("place"))
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["text"], key.alias("key"))
+
+
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose key is in ``kept``."""
-    rows = kept.select(F.col("_key.row").alias("_row"))
-    return numbered.join(rows, numbered["_key.row"] == rows["_row"], "left_semi").drop("_key")
+    rows = kept.select(F.col("key.file").alias("file"), F.col("key.place").alias("place"))
+    same = (keyed["key"]["file"] == rows["file"]) & (keyed["key"]["place"] == rows["place"])
+    return keyed.join(rows, same, "left_semi").select("row.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,15 +56,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    numbered = _numbered(spark, docs)
-    return _only(numbered, exact_dedup.exact_duplicates(numbered, id="_key").where("kept"))
+    keyed = _keyed(spark, docs)
+    return _only(keyed, exact_dedup.exact_duplicates(keyed, id="key").where("kept"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose 5-word shingles are at least 0.8 alike."""
-    numbered = _numbered(spark, docs)
-    found = jaccard_join.near_duplicates(numbered, id="_key", width=5, percent=80)
-    return _only(numbered, found.where("component_id.row = _key.row"))
+    keyed = _keyed(spark, docs)
+    found = jaccard_join.near_duplicates(keyed, id="key", width=5, percent=80)
+    return _only(keyed, found.where("component_id = key"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
