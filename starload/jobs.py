@@ -711,3 +711,25 @@ def concurrent_incidents(spark: SparkSession, folder: str) -> DataFrame:
     from starload.plans import staffing
 
     return staffing.concurrent_incidents(tables.current_incidents(spark, folder, ["incident_number", "battalion", "alarm_dttm", "close_dttm"]))
+
+
+def repeat_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """For each incident, the last earlier one at the same address."""
+    from starload.plans import related
+
+    return related.repeat_calls(tables.current_incidents(spark, folder, ["address", "incident_number", "alarm_dttm"]))
+
+
+def nearby_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of incidents within 500 metres and 60 minutes of each other."""
+    from starload.plans import related
+
+    return related.nearby_incidents(tables.current_incidents(spark, folder, ["incident_number", "alarm_dttm", "point_location"]))
+
+
+def landing_load(spark: SparkSession, folder: str, execution_date: str = DEFAULT_EXECUTION_DATE) -> DataFrame:
+    """The typed rows that landing holds after one day's extract is landed."""
+    wh, d = _warehouse(spark, folder)
+    batch = _date(execution_date)
+    wh.land(_day(tables.extract_fields(spark, folder, d), execution_date), batch)
+    return wh.landing_rows(batch)
