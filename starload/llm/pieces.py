@@ -28,7 +28,7 @@ _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNKNOWN_PENALTY = 10.0
 PART_ROWS = 500
 # A worker remembers so many chunks, none of them longer than this.
-KEPT_CHUNKS, KEPT_LENGTH = 250_000, 40
+KEPT_CHUNKS, KEPT_LENGTH = 800_000, 40
 
 
 @dataclass(frozen=True)
