@@ -45,15 +45,16 @@ def _luhn(digits: str) -> bool:
 def patterns(text: str) -> list[Span]:
     """Spans of the four kinds that have an exact form; of one kind, none overlap."""
     found: list[Span] = []
-    end = 0
+    # A mailbox starts after the last address, or after the last sign that had no mailbox.
+    free = 0
     for m in _DOMAIN.finditer(text) if "@" in text else ():
-        before = text[end : m.start()]
-        start = end + len(before.rstrip(_MAILBOX))
+        start = free + len(text[free : m.start()].rstrip(_MAILBOX))
+        free = m.start() + 1
         if start < m.start():
-            end = m.end()
-            found.append((start, end, "email"))
+            free = m.end()
+            found.append((start, free, "email"))
     if _DIGIT.search(text):
-        found += [(m.start(), m.end(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), m.end(), "ip") for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
         for m in _CARD.finditer(text):
             if 14 <= len(m[0]) and 14 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and _luhn(digits):
                 found.append((m.start(), m.end(), "card"))

@@ -30,3 +30,13 @@ def test_near_copies_without_ids_are_found(spark):
     rows = [(None, PLAIN, 1), (4, PLAIN + " more", 2), (4, OTHER, 3), (4, OTHER + " more", 3)]
     kept = _kept(spark, corpus_pipeline.near_copies, rows)
     assert len(kept) == 2 and rows[1] in kept
+
+
+def test_personal_data_is_replaced_whatever_the_columns_are_called(spark):
+    # A made-up address; the other columns have names that the stages use inside.
+    rows = [(1, "mail me@example.com now", 23, "s", "t", "k"), (None, None, None, None, None, None), (1, "", 0, "s", "t", "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string, _text string, key string")
+    found = corpus_pipeline.personal_data(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, "mail <EMAIL> now", 16, "s", "t", "k"), *rows[1:]], key=str)
+    assert sorted(map(tuple, corpus_pipeline.exact_copies(spark, docs, "").collect()), key=str) == sorted([rows[0], rows[2]], key=str)
