@@ -69,9 +69,12 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of each piece of personal data in its place."""
-    found = pii.personal_data(docs, pii.fit(docs), keep=("text", *docs.columns))
-    clean = found.withColumn("text", pii.redacted(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # Each row goes along whole, so that its columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = pii.personal_data(rows, pii.fit(docs), id="row")
+    text = pii.redacted(F.col("row.text"), F.col("spans"))
+    found = found.withColumn("row", F.col("row").withField("text", text))
+    return found.withColumn("row", F.col("row").withField("n_chars", F.length("row.text").cast("long"))).select("row.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
