@@ -402,6 +402,15 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_classes(raw, "id", fields, EXTRACT_DATE)
 
 
+def field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exposure ID and file: the fields that changed since the ID's file before, with old and new texts."""
+    from starload.operators import profile
+
+    raw = tables.raw_extract(spark, folder)
+    fields = [c for c in raw.columns if c not in ("id", EXTRACT_DATE, "data_loaded_at")]
+    return profile.field_changes(raw, "id", fields, EXTRACT_DATE).withColumnRenamed("previous", "previous_extract")
+
+
 # Warehouse loads ---------------------------------------------------------------
 
 DEFAULT_EXECUTION_DATE = "20241101"
@@ -427,6 +436,13 @@ def loaded_warehouse(spark: SparkSession, folder: str, execution_date: str = DEF
     return wh
 
 
+def fully_loaded_warehouse(spark: SparkSession, folder: str):
+    """A fresh warehouse with every extract file loaded once."""
+    wh, d = _warehouse(spark, folder)
+    wh.load_batches(tables.extract_fields(spark, folder, d), _extract_dates(spark, folder))
+    return wh
+
+
 def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Create both layers with their six empty tables; list every column and its type."""
     wh, _ = _warehouse(spark, folder)
@@ -713,6 +729,13 @@ def concurrent_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return staffing.concurrent_incidents(tables.current_incidents(spark, folder, ["incident_number", "battalion", "alarm_dttm", "close_dttm"]))
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents to expect per battalion and day in the coming week, with the last four weeks to compare."""
+    from starload.plans import staffing
+
+    return staffing.demand_forecast(tables.current_incidents(spark, folder, ["incident_number", "battalion", "incident_date"]))
+
+
 def repeat_calls(spark: SparkSession, folder: str) -> DataFrame:
     """For each incident, the last earlier one at the same address."""
     from starload.plans import related

@@ -105,3 +105,24 @@ def snapshot_classes(df: DataFrame, key: str, fields: Sequence[str], file_col: s
         F.count(F.when(~is_new & ~F.col("_resent"), 1)).alias("changed_ids"),
         F.count(F.when(~is_new & F.col("_resent"), 1)).alias("unchanged_ids"),
     )
+
+
+def field_changes(df: DataFrame, key: str, fields: list[str], snapshot: str) -> DataFrame:
+    """Fields whose texts differ between a key's rows of one snapshot and those of its snapshot before.
+
+    Returns the key, ``snapshot``, ``previous``, ``column_name`` and the
+    distinct non-NULL texts before and after, in ascending order. Rows are
+    reduced to one per key and snapshot before any comparison, and rows with a
+    NULL key or snapshot are left out.
+    """
+    known = df.where(F.col(key).isNotNull() & F.col(snapshot).isNotNull())
+    texts = F.struct(*[F.sort_array(F.collect_set(f"`{c}`")).alias(c) for c in fields])
+    sent = known.groupBy(F.col(key).alias("_k"), F.col(snapshot).alias("_s")).agg(texts.alias("new"))
+    by_key = Window.partitionBy("_k").orderBy("_s")
+    pairs = sent.select("_k", "_s", F.lag("_s").over(by_key).alias("_p"), F.lag("new").over(by_key).alias("old"), "new")
+    changed = [
+        F.when(F.col("old")[c] != F.col("new")[c], F.struct(F.lit(c).alias("column_name"), F.col("old")[c].alias("old_values"), F.col("new")[c].alias("new_values")))
+        for c in fields
+    ]
+    rows = pairs.where("_p is not null").select("_k", "_s", "_p", F.explode(F.array_compact(F.array(*changed))).alias("c"))
+    return rows.select(F.col("_k").alias(key), F.col("_s").alias(snapshot), F.col("_p").alias("previous"), "c.*")

@@ -1,4 +1,4 @@
-"""How many incidents a battalion has open at once."""
+"""Incidents a battalion has open at once, and how many to expect."""
 
 from __future__ import annotations
 
@@ -34,3 +34,28 @@ def concurrent_incidents(current: DataFrame) -> DataFrame:
         .agg(F.sum("alarms").cast("long").alias("incidents"), F.min(F.struct((-(F.col("carried") + F.col("since"))).alias("open"), "at")).alias("peak"))
         .select("battalion", "alarm_date", "incidents", (-F.col("peak.open")).cast("long").alias("peak_open"), F.col("peak.at").alias("peak_at"))
     )
+
+
+def demand_forecast(current: DataFrame, days_back: int = 28, days_ahead: int = 7, history: int = 56) -> DataFrame:
+    """Expected incidents of each battalion per day for the coming week, and for past days to compare with.
+
+    A day's forecast is the median of the battalion's daily counts over the
+    ``history`` days that end ``days_ahead`` days before it. Of all constant
+    forecasts the median has the least absolute error, and one odd day does
+    not move it. Days without incidents count as 0, also those before the
+    first record. Only counts per battalion and day are put in order.
+    """
+    known = current.where("incident_number is not null and battalion is not null and incident_date is not null")
+    latest = known.select(F.max("incident_date")).scalar()
+    counts = known.groupBy("battalion", F.col("incident_date").alias("forecast_date")).agg(F.count_distinct("incident_number").alias("incidents"))
+    first = F.date_sub("latest", days_back + days_ahead + history - 2)
+    days = F.explode(F.sequence(first, F.date_add("latest", days_ahead))).alias("forecast_date")
+    calendar = counts.select("battalion").distinct().select("battalion", latest.alias("latest")).select("*", days)
+    daily = calendar.join(counts, ["battalion", "forecast_date"], "left").withColumn("incidents", F.coalesce("incidents", F.lit(0)))
+    past = Window.partitionBy("battalion").orderBy("forecast_date").rowsBetween(-(days_ahead + history - 1), -days_ahead)
+    # ``median`` takes no moving window, so the few counts are put in order here.
+    counted = daily.select("*", F.sort_array(F.collect_list("incidents").over(past)).alias("past"))
+    middle = lambda i: F.get("past", F.floor((F.size("past") - F.lit(i)) / 2).cast("int"))
+    expected = counted.withColumn("forecast", (middle(0) + middle(1)) / 2)
+    known_day = F.when(F.col("forecast_date") <= F.col("latest"), F.col("incidents"))
+    return expected.where(F.col("forecast_date") > F.date_sub("latest", days_back)).select("battalion", "forecast_date", known_day.alias("incidents"), "forecast")

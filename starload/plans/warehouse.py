@@ -34,6 +34,7 @@ from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructF
 from starload.model import (
     BUSINESS_LAYER,
     FACT_TABLE,
+    ID_FIELD,
     INCIDENT_DIMENSIONS,
     LANDING_LAYER,
     LANDING_TABLE,
@@ -41,6 +42,7 @@ from starload.model import (
     DimensionSpec,
 )
 from starload.operators.columns import conform_to_table
+from starload.operators.compare import row_differences
 from starload.operators.keys import with_row_index
 from starload.operators.typing import type_fields
 from starload.plans.history import VALID_FROM, VALID_TO, exposure_versions
@@ -546,7 +548,7 @@ class Warehouse:
         them all at once. Each merge writes the current table anew, so on large
         inputs merge many days at once (the rule is associative).
         """
-        from starload.model import ID_FIELD, VERSION_FIELD
+        from starload.model import VERSION_FIELD
         from starload.operators.current import merge_current
 
         rows = conform_to_table(batch_rows, self.landing_schema())
@@ -617,6 +619,16 @@ class Warehouse:
             self._switch(changes)
         return report.select("member", "kept_member", "fact_rows")
 
+    def fact_differences(self) -> DataFrame:
+        """Rows that were lost, doubled or changed between landing and fact, counted per batch and ID.
+
+        Fact rows are compared with their dimension keys read as members.
+        """
+        landed = self.landing_rows()
+        facts = self.star_view().drop(TABLE_ID).toDF(*landed.columns)
+        found = row_differences(landed, facts, [BATCH_DATE, ID_FIELD])
+        return found.withColumnsRenamed({"left_rows": "landing_rows", "right_rows": "fact_rows"})
+
     def star_view(self, batch: dt.date | None = None) -> DataFrame:
         """Fact rows with each dimension key replaced in place by its member."""
         fact = self.spark.table(self.fact)

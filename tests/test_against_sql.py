@@ -20,7 +20,7 @@ JOBS = {
 # Jobs that replay dozens of sequential loads; their laws are tested on small
 # made-up extracts in test_warehouse instead.
 LONG = {"incremental_load", "resume_after_stop", "rollback_batch", "streaming_extract_ingest",
-        "streaming_incident_counts", "streaming_member_first_seen"}
+        "streaming_incident_counts", "streaming_member_first_seen", "streaming_alarm_bursts"}
 # Reports over current rows: the odd copy holds exposure IDs whose newest
 # records tie with different contents, where the kept row is open.
 CURRENT = {n for n, s in expected_sql().items() if "current_incidents" in s} | {"loss_development"}
