@@ -1,16 +1,15 @@
 """Toxicity scores from compression: which of two dictionaries shortens a text more.
 
-Two zstandard dictionaries are trained on labelled texts. Both hold the same
-sample of ordinary language; one adds the stretches of text that toxic texts
-use and others do not, the other as many stretches typical of ordinary texts. Each window
-of a text is compressed with both, and the bytes that the toxic dictionary
-saves over the whole text are turned into a probability by a logistic curve
-fitted on labelled texts that the dictionaries have not seen.
+zstandard trains one dictionary on the stretches of text that toxic texts use
+and others do not, and one on those typical of ordinary texts; both are
+followed by the same sample of ordinary language. Each window of a text is
+compressed with both, and the bytes that the toxic dictionary saves over the
+whole text are turned into a probability by a logistic curve fitted on
+labelled texts that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,12 +19,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.storage import saved
 from starload.llm.words import mix
 
-# The classifier is fitted on at most this many labelled texts of each class, and this much of each.
+# The classifier is fitted on at most this many labelled texts of each class.
 TOXIC_TEXTS = 1500
 ORDINARY_TEXTS = 4500
-TRAINING_CHARS = 20_000
+# A text gives the dictionaries at most so many stretches of so many bytes, evenly spread over its length.
+STRETCHES = 20
+STRETCH_BYTES = 1000
 
 WINDOW_WORDS = 24
 GRAM = 6
@@ -55,8 +57,8 @@ def _contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(grams[first], return_counts=True)
 
 
-def _typical(texts: list[bytes], own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> bytes:
-    """Stretches of ``texts`` made of runs that are far more frequent in ``own`` than in ``other``, the most frequent last."""
+def _typical(texts: list[bytes], own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
+    """Stretches of ``texts`` made of runs that are far more frequent in ``own`` than in ``other``."""
     grams, n = own
     at = np.searchsorted(other[0], grams).clip(max=len(other[0]) - 1)
     m = np.where(other[0][at] == grams, other[1][at], 0)
@@ -70,23 +72,15 @@ def _typical(texts: list[bytes], own: tuple[np.ndarray, np.ndarray], other: tupl
     for j in range(GRAM):
         inside[j + 1 : j + 1 + len(found)] |= found
     edges = np.flatnonzero(np.diff(inside))
-    stretches = Counter(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-    missing, out = set(good.tolist()), b""
-    for stretch, _ in sorted(stretches.items(), key=lambda x: (-x[1], x[0])):
-        new = missing.intersection(_grams(stretch)[0].tolist())
-        if new and len(out) + len(stretch) <= TYPICAL_BYTES:
-            out = stretch + out
-            missing -= new
-    return out
-
-
-def _base(texts: list[bytes]) -> bytes:
-    """A dictionary of the language that both classes share."""
-    parts = [t[i : i + 300] for t in texts for i in range(0, len(t), 300)][:20_000]
+    return [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
+
+
+def _trained(size: int, samples: list[bytes], segment: int) -> bytes:
+    """A zstandard dictionary of the segments that the samples share."""
     try:
-        return zstandard.train_dictionary(BASE_BYTES, parts, k=64, d=6).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=segment, d=GRAM).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from
-        return b"".join(parts)[-BASE_BYTES:]
+        return b"".join(dict.fromkeys(samples))[-size:]
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -122,77 +116,89 @@ class ToxicityModel:
         return measure
 
 
-def _logistic(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
 def _fit_curve(features: np.ndarray, labels: np.ndarray, rate: float) -> np.ndarray:
     """Logistic regression by Newton's method, with the classes weighted to their rate among all labels."""
     weight = np.where(labels == 1, rate / max(labels.mean(), 1e-9), (1 - rate) / max(1 - labels.mean(), 1e-9))
     w = np.zeros(features.shape[1])
     for _ in range(25):
-        p = _logistic(features @ w)
+        p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
         gradient = features.T @ (weight * (p - labels)) + 0.1 * w
         curvature = (features * (weight * p * (1 - p))[:, None]).T @ features + 0.1 * np.eye(len(w))
         w = w - np.linalg.solve(curvature, gradient)
     return w
 
 
-def _dictionaries(classes: list[list[str | None]]) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary from the texts of the ordinary and the toxic class."""
-    plain, toxic = ([_tidy(t) for t in c] for c in classes)
-    base, n_plain, n_toxic = _base(plain), _contexts(plain), _contexts(toxic)
-    add, other = _typical(toxic, n_toxic, n_plain), _typical(plain, n_plain, n_toxic)
+def _dictionaries(plain: list[bytes], toxic: list[bytes]) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary."""
+    n_plain, n_toxic = _contexts(plain), _contexts(toxic)
+    own = [_trained(TYPICAL_BYTES, _typical(*c), 32) for c in ((toxic, n_toxic, n_plain), (plain, n_plain, n_toxic))]
+    shared = _trained(BASE_BYTES, [t[i : i + 300] for t in plain for i in range(0, len(t), 300)], 64)
     # Of equal length, so that the shared part lies at the same place in both.
-    size = max(len(add), len(other), 16)
-    return add.rjust(size, b"\0") + base, other.rjust(size, b"\0") + base
+    size = max(16, *map(len, own))
+    return own[0].rjust(size, b"\0") + shared, own[1].rjust(size, b"\0") + shared
 
 
-def fit(rows: list[tuple[str | None, int]], rate: float) -> ToxicityModel:
-    """A model from (text, 0 or 1) rows; ``rate`` is the share of ones among all labels.
+def _measured(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``savings`` of every row's whole text, next to its ``id``."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    Without rows of both classes, every text scores ``rate``.
-    """
-    classes = [[t for t, y in rows if y == k] for k in (0, 1)]
-    flat = np.array([np.log((rate + 1e-3) / (1 - rate + 1e-3)), 0, 0, 0])
-    if min(map(len, classes)) < 2:
-        return ToxicityModel(b" " * 16, b" " * 16, flat)
-    # Half of the texts make the dictionaries; the curve comes from the half that they have not seen.
-    dictionaries = _dictionaries([c[::2] for c in classes])
-    measure = ToxicityModel(*dictionaries, flat).savings()
-    unseen = [(t, y) for y, c in enumerate(classes) for t in c[1::2]]
-    weights = _fit_curve(np.array([measure(t) for t, _ in unseen]), np.array([y for _, y in unseen]), rate)
-    return ToxicityModel(*dictionaries, weights)
+    def run(batches):
+        measure = shared.value.savings()
+        for batch in batches:
+            found = pa.array([measure(t.as_py()) for t in batch.column(1)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["id", "savings"])
+
+    return rows.select("id", "text").mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, savings array<double>")
 
 
 def train(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit a model on a bounded, random sample of labelled documents.
 
-    ``labels`` has the id and a label of 0 or 1; rows with a null in either are left out.
+    ``labels`` has the id and a label of 0 or 1; rows with a null in either are
+    left out. Half of the sample makes the dictionaries; the curve comes from
+    the whole texts of the other half. Without documents of both classes in
+    both halves, every text scores the share of ones among all labels.
     """
-    known = labels.select(F.col(id).alias("id"), F.col(label).alias("label")).where("id is not null and label in (0, 1)").distinct()
+    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null and label in (0, 1)").distinct()
     count, ones = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     order = [F.xxhash64("id"), "id"]
     chosen = known.where("label = 1").orderBy(*order).limit(TOXIC_TEXTS).union(known.where("label = 0").orderBy(*order).limit(ORDINARY_TEXTS))
-    texts = documents.select(F.col(id).alias("id"), F.substring(text, 1, TRAINING_CHARS).alias("text")).join(F.broadcast(chosen), "id")
-    rows = sorted(texts.select(F.xxhash64("id"), "text", "label").collect(), key=lambda r: (r[0], r[1] or ""))
-    return fit([(r[1], int(r[2])) for r in rows], float(ones) / max(count, 1))
+    unseen = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)) == 1
+    sample = saved(documents.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").withColumn("unseen", unseen))
+
+    def stretches(batches):
+        for batch in batches:
+            out = []
+            for value in batch.column(0):
+                tidy = _tidy(value.as_py())
+                if len(tidy) > STRETCHES * STRETCH_BYTES:
+                    tidy = b"\0".join(tidy[i : i + STRETCH_BYTES] for i in np.linspace(0, len(tidy) - STRETCH_BYTES, STRETCHES).astype(int))
+                out.append(tidy)
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), batch.column(1)], names=["text", "label"])
+
+    rate = float(ones) / max(count, 1)
+    flat = np.array([np.log((rate + 1e-3) / (1 - rate + 1e-3)), 0, 0, 0])
+    rows = sorted((r.label, bytes(r.text)) for r in sample.where("not unseen").select("text", "label").mapInArrow(stretches, "text binary, label int").collect())
+    classes = [[t for y, t in rows if y == k] for k in (0, 1)]
+    if not all(classes):
+        return ToxicityModel(b" " * 16, b" " * 16, flat)
+    model = ToxicityModel(*_dictionaries(*classes), flat)
+    tests = sample.where("unseen").select(F.struct("id", "label").alias("id"), "text")
+    found = sorted((r.id.label, *r.savings) for r in _measured(tests, model).collect())
+    if {r[0] for r in found} != {0, 1}:
+        return ToxicityModel(b" " * 16, b" " * 16, flat)
+    found = np.array(found)
+    return ToxicityModel(model.toxic, model.ordinary, _fit_curve(found[:, 1:], found[:, 0], rate))
 
 
 def score(documents: DataFrame, model: ToxicityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``id`` and ``score``, the probability that its text is toxic.
 
     The whole text counts, and only the text. Null and empty texts score as a
-    text in which nothing toxic was found. Other columns are ignored.
+    text in which nothing toxic was found, and a table without rows gives none.
+    Rows are scored one by one, so repeated rows are each reported; other
+    columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        measure = shared.value.savings()
-        for batch in batches:
-            features = np.array([measure(t.as_py()) for t in batch.column(1)]).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_logistic(features @ shared.value.weights))], names=["id", "score"])
-
-    kind = documents.schema[id].dataType.simpleString()
-    rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id)
+    found = _measured(documents.select(F.col(id).alias("id"), F.col(text).alias("text")), model)
+    sum_of = sum((F.col("savings")[i] * float(w) for i, w in enumerate(model.weights)), F.lit(0.0))
+    return found.select(F.col("id").alias(id), (1 / (1 + F.exp(-sum_of))).alias("score"))

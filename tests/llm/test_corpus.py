@@ -118,6 +118,15 @@ def test_quality_rules_keep_plain_text(spark):
     assert judged[6].n_dup_lines == 39 and judged[5].n_words == 0
 
 
+def test_quality_cascade_runs_cheap_strict_rules_first(spark):
+    seen = []
+    rules = [quality.Rule("idle", lambda t: False), quality.Rule("slow", lambda t: seen.append(sum(range(200_000))) is None), quality.Rule("quick", lambda t: True)]
+    assert [r.name for r in quality.cascade_order([b"a b", None] * 5, rules)] == ["quick", "slow", "idle"]
+    rows = [(i, "x" if i % 2 else None) for i in range(300)] + [(None, "x"), (1, "x")]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), rules=[rules[0], rules[2]]).collect()
+    assert len(judged) == len(rows) and {r.rejected_by for r in judged} == {"quick"}
+
+
 def test_tagger_gradient_and_patterns(monkeypatch):
     monkeypatch.setattr(tagger, "LARGEST_SLOPE", 1e9)
     rng = np.random.default_rng(0)
@@ -137,17 +146,26 @@ def test_tagger_gradient_and_patterns(monkeypatch):
     ]
 
 
-def test_toxicity_on_held_out_texts():
+def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     words = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 7))) for _ in range(3000)]
 
-    def text(toxic):
-        return " ".join(rng.choice(["qwzxkj", "vvbqpz"]) if toxic and rng.random() < 0.05 else rng.choice(words) for _ in range(200))
-
-    model = toxicity.fit([(text(y), y) for y in [0, 0, 0, 1] * 100], 0.25)
-    measure = model.savings()
-    scores = {y: [float(measure(text(y)) @ model.weights) for _ in range(50)] for y in (0, 1)}
-    assert np.mean([a > b for a in scores[1] for b in scores[0]]) > 0.95
+    def text(toxic, length=200):
+        return " ".join(rng.choice(["qwzxkj", "vvbqpz"]) if toxic and rng.random() < 0.05 else rng.choice(words) for _ in range(length))
+
+    labels = {i: int(i % 4 == 3) for i in range(600)}
+    rows = [(i, text(y)) for i, y in labels.items()]
+    # Long texts that are toxic only in their last part.
+    rows += [(600 + i, text(0, 6000) + " " + text(1, 1000)) for i in range(5)] + [(700, None), (701, ""), (None, "x"), (700, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    known = [(i, y) for i, y in labels.items() if i < 400] + [(None, 1), (1, None), (999, 1), (600, 1)]
+    model = toxicity.train(documents, spark.createDataFrame(known, "doc_id long, toxic int"))
+    found = toxicity.score(documents, model).collect()
+    assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
+    scores = {r.doc_id: r.score for r in found}
+    held_out = {k: [scores[i] for i, y in labels.items() if i >= 400 and y == k] for k in (0, 1)}
+    assert np.mean([a > b for a in held_out[1] for b in held_out[0]]) > 0.95
+    assert min(scores[600 + i] for i in range(1, 5)) > np.median(held_out[0]) and scores[700] == scores[701] < 0.3
 
 
 def test_packing_is_whole_and_tight(spark):
@@ -223,7 +241,7 @@ def test_rare_words_count_in_scores(spark):
 
 
 def test_empty_tables(spark, nothing, tmp_path):
-    model = toxicity.fit([], 0.1)
+    model = toxicity.train(nothing, nothing.selectExpr("doc_id", "1 as toxic"))
     assert jaccard_join.near_duplicates(nothing).count() == 0
     assert exact_dedup.exact_duplicates(nothing).count() == 0
     assert sharding.shard_documents(nothing, str(tmp_path / "map")).count() == 0
