@@ -3,8 +3,9 @@
 Each rule looks at one text and says whether to reject it. A sample shows what
 each rule costs and how much it rejects; the cascade then runs the rules with
 the most rejections per second first, and a text that one rule rejects is not
-shown to the next. The order decides only how long the cascade takes, never
-which texts it keeps.
+shown to the next. Every task samples its own texts, so no pass over the data
+comes before the cascade. The order decides only how long the cascade takes,
+never which texts it keeps.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from starload.llm.words import WORD, blocks, shingle_hashes, word_hashes, word_spans
 
 SYMBOLS = b"#*$%&|<>"
-SAMPLE_ROWS = 2000
+# Texts that a task tries every rule on before it orders them.
+SAMPLE_TEXTS = 50
 
 
 class Text:
@@ -99,40 +101,36 @@ RULES = (
 )
 
 
-def cascade_order(documents: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejections per second, best first, as measured on up to ``sample_rows`` texts.
+def cascade_order(texts: Sequence[bytes | None], rules: Sequence[Rule] = RULES) -> list[Rule]:
+    """The rules by rejections per second on ``texts``, best first.
 
-    Every rule sees every sampled text afresh, so shared measures count as a cost of each.
+    Every rule sees every text afresh, so shared measures count as a cost of each.
     """
-
-    def measure(batches):
-        spent, hits = np.zeros(len(rules)), np.zeros(len(rules))
-        for batch in batches:
-            for value in batch.column(0).cast(pa.large_binary()):
-                for i, rule in enumerate(rules):
-                    began = time.perf_counter()
-                    hits[i] += rule.rejects(Text(value.as_py()))
-                    spent[i] += time.perf_counter() - began
-        yield pa.RecordBatch.from_pydict({"rule": list(range(len(rules))), "spent": spent, "hits": hits})
-
-    sample = documents.select(text).limit(sample_rows)
-    found = sample.mapInArrow(measure, "rule long, spent double, hits double").groupBy("rule").agg((F.sum("hits") / F.greatest(F.sum("spent"), F.lit(1e-9))).alias("gain"))
-    gain = dict(found.collect())
-    return sorted(rules, key=lambda r: -gain.get(rules.index(r), 0.0))
+    gain = {}
+    for rule in rules:
+        began = time.perf_counter()
+        hits = sum(bool(rule.rejects(Text(t))) for t in texts)
+        gain[rule.name] = hits / max(time.perf_counter() - began, 1e-9)
+    return sorted(rules, key=lambda r: -gain[r.name])
 
 
-def judge(documents: DataFrame, id: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES, measures: Sequence[str] = (), sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judge(documents: DataFrame, id: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES, measures: Sequence[str] = (), sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
     """One row per document: ``id``, ``kept``, ``rejected_by`` and the ``measures`` asked for.
 
     ``measures`` names numbers of :class:`Text`. ``rejected_by`` is the first
     rule of the cascade that rejected the text, null for kept ones. A null text
     counts as empty, which the standard rules reject as short. Rows are judged
-    one by one, so repeated rows are each reported; other columns are ignored.
+    one by one, so repeated rows are each reported; other columns are ignored,
+    and an empty table gives no rows. Each task orders the rules by
+    ``sample_texts`` texts spread over its first batch.
     """
-    order = cascade_order(documents, rules, text, sample_rows)
 
     def run(batches):
+        order = None
         for batch in batches:
+            if order is None and batch.num_rows:
+                places = sorted({i * batch.num_rows // sample_texts for i in range(sample_texts)})
+                order = cascade_order([t.as_py() for t in batch.column(1).take(pa.array(places)).cast(pa.large_binary())], rules)
             columns = [[] for _ in measures]
             rejected = []
             for value in batch.column(1).cast(pa.large_binary()):
