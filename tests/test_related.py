@@ -42,3 +42,9 @@ def test_landing_keeps_every_row_and_nulls_what_does_not_parse(spark, tmp_path):
     assert found.columns == [*(n for n, _ in fields), "batch_date"]
     day, typed = dt.date(2024, 11, 1), ("1", dt.date(2024, 1, 2), "B1", "1", "N", 3, 1.5)
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(*typed, day), (*typed, day), ("2", None, "B1", "1", "N", None, None, day)], key=str)
+
+
+def test_nearby_incidents_send_no_side_whole_to_a_task(spark):
+    rows = spark.createDataFrame([("1", _at(0), (0.0, 0.0))], "incident_number string, alarm_dttm timestamp_ntz, point_location struct<x double, y double>")
+    plan = related.nearby_incidents(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
