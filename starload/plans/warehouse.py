@@ -45,6 +45,7 @@ from starload.operators.columns import conform_to_table
 from starload.operators.compare import row_differences
 from starload.operators.keys import with_row_index
 from starload.operators.typing import type_fields
+from starload.operators.writing import write_partitioned
 from starload.plans.history import VALID_FROM, VALID_TO, exposure_versions
 from starload.plans.snapshots import Folders, Snapshots
 from starload.sources.dictionary import Dictionary
@@ -340,7 +341,7 @@ class Warehouse:
         if not batched:
             rows.write.parquet(folder)
             return {"": folder}
-        rows.write.partitionBy(BATCH_DATE).parquet(folder)
+        write_partitioned(rows, BATCH_DATE, folder)
         mark = f"{BATCH_DATE}="
         return {n.removeprefix(mark): f"{folder}/{n}" for n in self.snapshots.names(folder) if n.startswith(mark)}
 
