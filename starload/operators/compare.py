@@ -24,7 +24,9 @@ def row_differences(left: DataFrame, right: DataFrame, by: Sequence[str], bucket
 
     Rows are dealt into buckets by ``by``, and each side is summed up as a
     count and a digest per bucket. Whole rows are shuffled only for buckets
-    whose sums differ, so comparing equal tables moves next to nothing.
+    whose sums differ, so comparing equal tables moves next to nothing. The
+    list of those buckets goes to every task: at most ``buckets`` for each
+    combination of the ``by`` columns before the last, which should be few.
     """
     values = [_q(c) for c in left.columns]
     nulls = F.array(*[v.isNull() for v in values])
@@ -41,7 +43,7 @@ def row_differences(left: DataFrame, right: DataFrame, by: Sequence[str], bucket
 
     def suspects(side: DataFrame, on_left: int) -> DataFrame:
         same = [F.col(f"s.{n}").eqNullSafe(F.col(f"d.{n}")) for n in names]
-        rows = side.select("*", *bucket).alias("s").join(differing.alias("d"), same, "left_semi")
+        rows = side.select("*", *bucket).alias("s").join(F.broadcast(differing).alias("d"), same, "left_semi")
         return rows.select(*values, F.lit(on_left).alias("_l"), F.lit(1 - on_left).alias("_r"))
 
     rows = suspects(left, 1).unionByName(suspects(right, 0)).groupBy(*values).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
