@@ -17,6 +17,15 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def text_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's texts in ``columns``: equal for rows that agree in all of them, NULL equal to NULL only.
+
+    The texts are digested as a JSON object, which keeps NULL and the limits of
+    each text apart. Comparing digests moves 32 bytes a row instead of the row.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[_q(c).cast("string").alias(c) for c in columns])), 256))
+
+
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: non-NULL cells, distinct non-NULL texts, most characters in a value."""
     cols = list(columns or df.columns)
@@ -41,7 +50,8 @@ def text_counts(df: DataFrame, columns: Sequence[str], count_name: str) -> DataF
 
 def repeated_lines(df: DataFrame, by: str) -> DataFrame:
     """Per ``by`` value: lines, distinct lines over all columns (NULL equals NULL), repeats."""
-    per_line = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    lines = df.select(_q(by), text_digest(df.columns).alias("_line"))
+    per_line = lines.groupBy(by, "_line").agg(F.count(F.lit(1)).alias("n"))
     return per_line.groupBy(by).agg(
         F.sum("n").cast("long").alias("lines"),
         F.count(F.lit(1)).alias("distinct_lines"),
@@ -58,12 +68,13 @@ def version_summary(
     """
     per_version = (
         df.where(_q(key).isNotNull())
-        .groupBy(_q(key).alias("_k"), *[_q(f) for f in fields])
+        .select(_q(key).alias("_k"), text_digest(fields).alias("_version"), _q(file_col).alias("_file"), version_ts.alias("_ts"))
+        .groupBy("_k", "_version")
         .agg(
             F.count(F.lit(1)).alias("_sends"),
-            F.min(file_col).alias("_first"),
-            F.max(file_col).alias("_last"),
-            F.max(version_ts).alias("_latest"),
+            F.min("_file").alias("_first"),
+            F.max("_file").alias("_last"),
+            F.max("_ts").alias("_latest"),
         )
     )
     return (
@@ -90,10 +101,10 @@ def snapshot_classes(df: DataFrame, key: str, fields: Sequence[str], file_col: s
     """
     triples = (
         df.where(_q(key).isNotNull())
-        .select(_q(key).alias("_k"), *[_q(f) for f in fields], _q(file_col).alias("_file"))
+        .select(_q(key).alias("_k"), text_digest(fields).alias("_version"), _q(file_col).alias("_file"))
         .distinct()
     )
-    version_window = Window.partitionBy("_k", *[_q(f) for f in fields])
+    version_window = Window.partitionBy("_k", "_version")
     flagged = triples.select(
         "_k", "_file", (F.min("_file").over(version_window) < F.col("_file")).alias("_seen")
     )
