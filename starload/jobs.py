@@ -565,14 +565,22 @@ def dimension_keys(spark: SparkSession, folder: str, dimension_name: str = "neig
     )
 
 
+# Of the stored extract that daily loads read.
+ROW_GROUP_BYTES = 8 * 2**20
+
+
 def _typed_extract(spark: SparkSession, folder: str, d):
-    """The whole extract, typed once and stored by extract date, so that each load reads only its own day."""
+    """The whole extract, typed once and stored by extract date, so that each load reads only its own day.
+
+    Row groups are small, so that many tasks can share the load of a large day.
+    """
     from starload.operators.typing import type_fields
+    from starload.operators.writing import write_partitioned
     from starload.plans.warehouse import ensure_checkpoint_dir
 
     typed = type_fields(tables.extract_fields(spark, folder, d), d)
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/typed-extract-{uuid.uuid4().hex}"
-    typed.write.partitionBy(EXTRACT_DATE).parquet(path)
+    write_partitioned(typed, EXTRACT_DATE, path, **{"parquet.block.size": ROW_GROUP_BYTES})
     return spark.read.schema(typed.schema).parquet(path)
 
 
