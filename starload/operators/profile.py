@@ -122,17 +122,26 @@ def field_changes(df: DataFrame, key: str, fields: list[str], snapshot: str) ->
     """Fields whose texts differ between a key's rows of one snapshot and those of its snapshot before.
 
     Returns the key, ``snapshot``, ``previous``, ``column_name`` and the
-    distinct non-NULL texts before and after, in ascending order. Rows are
-    reduced to one per key and snapshot before any comparison, and rows with a
+    distinct non-NULL texts before and after, in ascending order. Rows with a
     NULL key or snapshot are left out.
+
+    Keys that only one snapshot holds, often most of them, are told by the key
+    alone. Whole rows are shuffled once, and those of such keys go no further.
     """
-    known = df.where(F.col(key).isNotNull() & F.col(snapshot).isNotNull())
-    texts = F.struct(*[F.sort_array(F.collect_set(f"`{c}`")).alias(c) for c in fields])
-    sent = known.groupBy(F.col(key).alias("_k"), F.col(snapshot).alias("_s")).agg(texts.alias("new"))
+    known = df.where(F.col(key).isNotNull() & F.col(snapshot).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(snapshot).alias("_s"), F.struct(*[_q(c) for c in fields]).alias("_row")
+    )
+    again = known.select("_k", "_s").distinct().groupBy("_k").count().where("count > 1").select("_k")
+    # A hash join, as a merge join would sort all whole rows.
+    sent = known.join(again.hint("shuffle_hash"), "_k", "left_semi").groupBy("_k", "_s").agg(F.collect_set("_row").alias("new"))
     by_key = Window.partitionBy("_k").orderBy("_s")
     pairs = sent.select("_k", "_s", F.lag("_s").over(by_key).alias("_p"), F.lag("new").over(by_key).alias("old"), "new")
+
+    def texts(rows: str, column: str) -> Column:
+        return F.sort_array(F.array_distinct(F.array_compact(F.col(rows)[column])))
+
     changed = [
-        F.when(F.col("old")[c] != F.col("new")[c], F.struct(F.lit(c).alias("column_name"), F.col("old")[c].alias("old_values"), F.col("new")[c].alias("new_values")))
+        F.when(texts("old", c) != texts("new", c), F.struct(F.lit(c).alias("column_name"), texts("old", c).alias("old_values"), texts("new", c).alias("new_values")))
         for c in fields
     ]
     rows = pairs.where("_p is not null").select("_k", "_s", "_p", F.explode(F.array_compact(F.array(*changed))).alias("c"))
