@@ -1,8 +1,12 @@
 """Writing into one folder per value."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from starload.operators.writing import OPEN_FILES, WRITERS_SETTING, write_partitioned
+from starload import jobs
+from starload.operators.writing import COMPILED_BYTES, METHOD_SETTING, OPEN_FILES, WRITERS_SETTING, write_partitioned
 
 
 def test_all_rows_arrive_and_the_setting_is_put_back(spark, tmp_path):
@@ -14,3 +18,16 @@ def test_all_rows_arrive_and_the_setting_is_put_back(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_partitioned(rows, "day", str(tmp_path / "out"))
     assert spark.conf.get(WRITERS_SETTING) == before
+
+
+def test_batches_are_written_by_methods_that_the_jvm_compiles(spark, small, monkeypatch):
+    wh, _ = jobs._warehouse(spark, small)
+    before, seen, write = spark.conf.get(METHOD_SETTING), [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        seen.append(int(spark.conf.get(METHOD_SETTING)))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    wh.replace_batch("landing", "fire_incidents", spark.createDataFrame([("1",)], "ID string"), dt.date(2024, 1, 1))
+    assert seen == [COMPILED_BYTES] and spark.conf.get(METHOD_SETTING) == before
