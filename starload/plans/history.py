@@ -20,14 +20,22 @@ def _by_id():
     return Window.partitionBy(ID_FIELD).orderBy(BATCH_DATE)
 
 
+def _batch_key():
+    """A batch's date as a number that is never NULL, so that joins by it also find rows without a date."""
+    return F.coalesce(F.unix_date(BATCH_DATE), F.lit(-(2**31))).alias("_batch")
+
+
 def _newest_per_batch(rows: DataFrame) -> DataFrame:
-    """The newest row of each exposure ID in each batch, and ``_before``, the newest version of all earlier batches."""
+    """The newest row of each exposure ID in each batch, as ``_row`` beside ``_id`` and ``_batch``."""
     version = F.col(VERSION_FIELD)
-    newest = rows.where(F.col(ID_FIELD).isNotNull()).groupBy(F.col(ID_FIELD).alias("_id"), F.col(BATCH_DATE).alias("_batch")).agg(
+    return rows.where(F.col(ID_FIELD).isNotNull()).groupBy(F.col(ID_FIELD).alias("_id"), _batch_key()).agg(
         F.max_by(F.struct(*[F.col(f"`{c}`") for c in rows.columns]), F.struct(version.isNotNull(), version)).alias("_row")
     )
-    earlier = _by_id().rowsBetween(Window.unboundedPreceding, -1)
-    return newest.select("_row.*").select("*", F.max(VERSION_FIELD).over(earlier).alias("_before"), F.row_number().over(_by_id()).alias("_nth"))
+
+
+def _newest_before():
+    """The newest version of an exposure in all batches before the row's."""
+    return F.max(VERSION_FIELD).over(_by_id().rowsBetween(Window.unboundedPreceding, -1))
 
 
 def exposure_versions(rows: DataFrame) -> DataFrame:
@@ -37,11 +45,16 @@ def exposure_versions(rows: DataFrame) -> DataFrame:
     the first batch that holds the ID and with each later one that brings a
     newer ``data_as_of`` than all before. It is valid from ``valid_from`` until
     the day before ``valid_to``, which is NULL for the latest one.
+
+    IDs, dates and versions alone tell when versions start, so whole rows are
+    shuffled only once.
     """
     version, before = F.col(VERSION_FIELD), F.col("_before")
+    newest = rows.where(F.col(ID_FIELD).isNotNull()).groupBy(ID_FIELD, BATCH_DATE).agg(F.max(VERSION_FIELD).alias(VERSION_FIELD))
     starts = (F.col("_nth") == 1) | (version.isNotNull() & (before.isNull() | (version > before)))
-    versions = _newest_per_batch(rows).where(starts).drop("_before", "_nth")
-    return versions.select("*", F.lead(BATCH_DATE).over(_by_id()).alias(VALID_TO)).withColumnRenamed(BATCH_DATE, VALID_FROM)
+    versions = newest.select("*", _newest_before().alias("_before"), F.row_number().over(_by_id()).alias("_nth")).where(starts)
+    periods = versions.select(F.col(ID_FIELD).alias("_id"), _batch_key(), F.lead(BATCH_DATE).over(_by_id()).alias(VALID_TO))
+    return _newest_per_batch(rows).join(periods, ["_id", "_batch"]).select("_row.*", VALID_TO).withColumnRenamed(BATCH_DATE, VALID_FROM)
 
 
 def loss_by_extract(rows: DataFrame) -> DataFrame:
@@ -56,7 +69,8 @@ def loss_by_extract(rows: DataFrame) -> DataFrame:
     values = [F.date_format("Incident Date", "yyyy-MM").alias("month"), *[F.col(f"`{c}`").cast("double").alias(n) for n, c in losses.items()]]
     version, before = F.col(VERSION_FIELD), F.col("_before")
     # Of equal versions, the later batch's row counts.
-    current = _newest_per_batch(rows).where(before.isNull() | (version >= before))
+    newest = _newest_per_batch(rows).select("_row.*").select("*", _newest_before().alias("_before"))
+    current = newest.where(before.isNull() | (version >= before))
     state = current.select(ID_FIELD, BATCH_DATE, F.struct(F.lit(1).alias("sign"), *values).alias("new"))
     old = F.lag("new").over(_by_id())
     booked = state.select(BATCH_DATE, "new", old.alias("old")).select(BATCH_DATE, F.explode(F.array("new", F.when(F.col("old").isNotNull(), F.col("old").withField("sign", F.lit(-1))))).alias("e"))

@@ -133,6 +133,14 @@ def test_versions_answer_any_day_like_the_current_rows(versions):
         assert valid == {i: v for i, (_, v, _, _) in _current(day).items()}
 
 
+def test_whole_rows_are_shuffled_once_for_their_history(versions):
+    plan = exposure_versions(versions)._jdf.queryExecution().executedPlan().toString()
+    shuffles = plan.split("Exchange hashpartitioning(")[1:]
+    # What follows a shuffle is the step whose rows it moves.
+    assert len(shuffles) > 1 and sum("max_by" in s.split("\n")[1] for s in shuffles) == 1
+    assert not any("_row" in s.split("\n")[1] for s in shuffles)
+
+
 def test_losses_stand_as_each_extract_left_them(versions):
     want = []
     for day in (1, 2, 3, 5):
