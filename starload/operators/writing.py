@@ -15,6 +15,10 @@ METHOD_SETTING = "spark.sql.codegen.hugeMethodLimit"
 # The JVM only interprets methods of more bytes than this.
 COMPILED_BYTES = 8000
 
+READ_SETTING = "spark.sql.files.maxPartitionBytes"
+# Of files that a task reads for wide rows: in memory these take more than ten times as much.
+READ_BYTES = 32 * 2**20
+
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
@@ -34,9 +38,10 @@ def write_wide(rows: DataFrame, path: str) -> None:
 
     Spark by default puts all work on a row into one method. With dozens of
     columns that method is too long for the JVM to compile, so here Spark
-    splits the work into shorter ones.
+    splits the work into shorter ones. Tasks read small parts of the input, as
+    those that sort whole rows hold all that they read in memory.
     """
-    with _session_settings(rows.sparkSession, {METHOD_SETTING: COMPILED_BYTES}):
+    with _session_settings(rows.sparkSession, {METHOD_SETTING: COMPILED_BYTES, READ_SETTING: READ_BYTES}):
         rows.write.parquet(path)
 
 
