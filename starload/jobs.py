@@ -569,8 +569,8 @@ def dimension_keys(spark: SparkSession, folder: str, dimension_name: str = "neig
 ROW_GROUP_BYTES = 8 * 2**20
 
 
-def _typed_extract(spark: SparkSession, folder: str, d):
-    """The whole extract, typed once and stored by extract date, so that each load reads only its own day.
+def _typed_extract(spark: SparkSession, folder: str, d, days: list[str] | None = None):
+    """The extract (or its files of some days), typed once and stored by extract date, so that each load reads only its own day.
 
     Row groups are small, so that many tasks can share the load of a large day.
     """
@@ -578,7 +578,8 @@ def _typed_extract(spark: SparkSession, folder: str, d):
     from starload.operators.writing import write_partitioned
     from starload.plans.warehouse import ensure_checkpoint_dir
 
-    typed = type_fields(tables.extract_fields(spark, folder, d), d)
+    rows = tables.extract_fields(spark, folder, d)
+    typed = type_fields(rows if days is None else rows.where(F.col(EXTRACT_DATE).isin(days)), d)
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/typed-extract-{uuid.uuid4().hex}"
     write_partitioned(typed, EXTRACT_DATE, path, **{"parquet.block.size": ROW_GROUP_BYTES})
     return spark.read.schema(typed.schema).parquet(path)
@@ -625,10 +626,10 @@ def rollback_batch(
 ) -> DataFrame:
     """Load a range of days in order, then remove one batch from landing and fact."""
     wh, d = _warehouse(spark, folder)
-    extract = _typed_extract(spark, folder, d)
-    for day in _extract_dates(spark, folder):
-        if first <= day <= last:
-            wh.daily_load(extract, day, typed=True)
+    days = [day for day in _extract_dates(spark, folder) if first <= day <= last]
+    extract = _typed_extract(spark, folder, d, days)
+    for day in days:
+        wh.daily_load(extract, day, typed=True)
     wh.rollback(_date(removed))
     return wh.batch_counts()
 

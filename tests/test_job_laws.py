@@ -2,7 +2,9 @@
 
 import collections
 
-from starload import jobs
+from pyspark.sql import functions as F
+
+from starload import jobs, tables
 from tests.sql_compare import duck
 
 DAY = "20241101"
@@ -76,3 +78,11 @@ def test_battalion_summary_totals(spark, small):
     assert sum(r.suppression_units or 0 for r in rows) == units
     per = dict(con.execute(f"SELECT battalion, COUNT(*) FROM incident_extract WHERE extract_date = '{DAY}' GROUP BY 1").fetchall())
     assert {r.battalion: r.incident_rows for r in rows} == per
+
+
+def test_only_days_to_load_are_typed_and_stored(spark, small):
+    d = tables.load_dictionary(spark, small)
+    days = jobs._extract_dates(spark, small)[:2]
+    stored = jobs._typed_extract(spark, small, d, days)
+    raw = tables.raw_extract(spark, small)
+    assert stored.count() == raw.where(F.col("extract_date").isin(days)).count() < raw.count()
