@@ -21,16 +21,19 @@ READ_BYTES = 32 * 2**20
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change settings of the session and put its own back afterwards."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, str(value))
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def write_wide(rows: DataFrame, path: str) -> None:
@@ -41,7 +44,7 @@ def write_wide(rows: DataFrame, path: str) -> None:
     splits the work into shorter ones. Tasks read small parts of the input, as
     those that sort whole rows hold all that they read in memory.
     """
-    with _session_settings(rows.sparkSession, {METHOD_SETTING: COMPILED_BYTES, READ_SETTING: READ_BYTES}):
+    with session_settings(rows.sparkSession, {METHOD_SETTING: COMPILED_BYTES, READ_SETTING: READ_BYTES}):
         rows.write.parquet(path)
 
 
@@ -52,5 +55,5 @@ def write_partitioned(rows: DataFrame, column: str, path: str, mode: str = "erro
     spilled to disk before they are written. Here a task keeps a file open for
     each value instead. Methods are kept short as in :func:`write_wide`.
     """
-    with _session_settings(rows.sparkSession, {WRITERS_SETTING: OPEN_FILES, METHOD_SETTING: COMPILED_BYTES}):
+    with session_settings(rows.sparkSession, {WRITERS_SETTING: OPEN_FILES, METHOD_SETTING: COMPILED_BYTES}):
         rows.write.mode(mode).format(format).options(**options).partitionBy(column).save(path)

@@ -3,7 +3,8 @@
 Both aggregations keep their state in the checkpoint location, so a restart
 continues from the last committed micro-batch and nothing is counted twice.
 No watermark is set: late rows (weeks after their incident) must still count,
-so state is kept for every group; the state store spills to disk as it grows.
+so state is kept for every group. It lies in RocksDB on the executors' disks,
+as Spark's default store would hold all of it in their memory.
 """
 
 from __future__ import annotations
@@ -14,6 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions.parse import parse_date
 from starload.model import INCIDENT_DIMENSIONS
+from starload.operators.writing import session_settings
+
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # All stores of an executor share one cache of fixed size.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def incident_id_counts(stream: DataFrame) -> DataFrame:
@@ -66,7 +74,9 @@ def _write_snapshots(agg: DataFrame, table_path: str, checkpoint: str, available
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # A stream keeps the settings that it starts with, and a restarted one the store of its checkpoint.
+    with session_settings(agg.sparkSession, STATE_SETTINGS):
+        return writer.start()
 
 
 def start_incident_counts(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -41,6 +41,18 @@ def test_counts_resume_without_double_counting(spark, tmp_path):
     assert ("incident_date", None) not in first
 
 
+def test_state_of_counts_lies_on_disk(spark, tmp_path):
+    src, out, ckpt = (os.path.join(tmp_path, n) for n in ["src", "out", "ckpt"])
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    _drop_day(spark, src, "20241101")
+    query = start_incident_counts(read_extract_stream(spark, src, SCHEMA), out, ckpt)
+    query.awaitTermination()
+    states = query.lastProgress["stateOperators"]
+    assert len(states) == 2 and all("rocksdbSstFileSize" in s["customMetrics"] for s in states)
+    assert spark.conf.get(name) == before
+
+
 def test_ingest_resumes_after_a_stop(spark, tmp_path):
     from pyspark.sql.utils import StreamingQueryException
 
